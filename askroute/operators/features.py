@@ -155,3 +155,71 @@ def zero_low_scores(
     """
     low = (F.col("u_answers_rate") < min_u) | (F.col("q_answers_rate") < min_q) | (F.col("log_q_answers") == 0)
     return scored.withColumn(score_col, F.when(low, F.lit(0.0)).otherwise(F.col(score_col)))
+
+
+# Reference SQL (DuckDB) over views invite_history, invite_requests and question_posts.
+_RATES_CTE = """
+with u as (
+  select u_id, count(*) as n, count(*) filter (where label = 1) as a from invite_history group by u_id
+), q as (
+  select q_id, count(*) as n, count(*) filter (where label = 1) as a from invite_history group by q_id
+), f as (
+  select r.*,
+    case when u.a > 0 then u.a::double / u.n end as u_answers_rate,
+    case when u.a > 0 then u.a::double / u.n * ln(u.n) end as u_weighted_answers_rate,
+    case when q.a > 0 then q.a::double / q.n end as q_answers_rate,
+    case when q.a > 0 then q.a::double / q.n * ln(q.n) end as q_weighted_answers_rate,
+    ln(case when p.q_answers > 0 then p.q_answers end) as log_q_answers,
+    ln(case when p.q_thumbs > 0 then p.q_thumbs end) as log_q_thumbs,
+    ln(case when p.q_g_answers > 0 then p.q_g_answers end) as log_q_g_answers
+  from {rows} r
+  left join u on u.u_id = r.u_id
+  left join q on q.q_id = r.q_id
+  left join question_posts p on p.q_id = r.q_id
+)
+"""
+
+_FILLED = """
+  coalesce(u_answers_rate, 0) as u_answers_rate, coalesce(u_weighted_answers_rate, 0) as u_weighted_answers_rate,
+  coalesce(q_answers_rate, 0) as q_answers_rate, coalesce(q_weighted_answers_rate, 0) as q_weighted_answers_rate,
+  coalesce(log_q_answers, 0) as log_q_answers, coalesce(log_q_thumbs, 0) as log_q_thumbs,
+  coalesce(log_q_g_answers, 0) as log_q_g_answers
+"""
+
+TRAIN_FEATURES_SQL = _RATES_CTE.format(rows="invite_history") + """
+select label, u_id, q_id, u_answers_rate, u_weighted_answers_rate, q_answers_rate, q_weighted_answers_rate,
+       log_q_answers, log_q_thumbs, log_q_g_answers
+from f
+"""
+
+FILL_FEATURE_DEFAULTS_SQL = _RATES_CTE.format(rows="invite_history") + f"""
+select label::double as label, u_id, q_id, {_FILLED} from f
+"""
+
+TRAIN_FEATURE_TABLE_SQL = FILL_FEATURE_DEFAULTS_SQL + " where label is not null"
+
+PREDICT_FEATURE_TABLE_SQL = _RATES_CTE.format(rows="invite_requests") + f"""
+select q_id, u_id, request_set, {_FILLED} from f
+"""
+
+SELECT_FEATURE_SET_SQL = f"""
+select q_id, u_id, request_set, u_answers_rate, u_weighted_answers_rate, q_answers_rate,
+       q_weighted_answers_rate, log_q_answers
+from ({PREDICT_FEATURE_TABLE_SQL}) t
+"""
+
+FEATURE_SELECTION_TABLES_SQL = f"""
+select q_id, u_id, u_weighted_answers_rate, q_weighted_answers_rate, log_q_answers, label
+from ({TRAIN_FEATURE_TABLE_SQL}) t
+"""
+
+ADDITIVE_SCORE_SQL = _RATES_CTE.format(rows="invite_history") + """
+select q_id, u_id, label, u_weighted_answers_rate + q_weighted_answers_rate as s from f
+"""
+
+ZERO_LOW_SCORES_SQL = f"""
+select q_id, u_id, request_set,
+       case when u_answers_rate < 0.05 or q_answers_rate < 0.015 or log_q_answers = 0 then 0.0
+            else 1.0 / (1.0 + exp(-(u_weighted_answers_rate + q_weighted_answers_rate))) end as probability
+from ({PREDICT_FEATURE_TABLE_SQL}) t
+"""

@@ -3,8 +3,9 @@
 ``row_number() over (partition by group ...)`` puts a whole group in one
 task. ``rank_within_groups`` instead range-partitions on (group, order), so a
 hot group is split over many tasks, numbers rows inside each task with a
-streaming pass over the sorted partition, and adds to each slice the number
-of rows of its group in earlier partitions. Only a group that starts before a
+streaming pass over the sorted partition, checkpoints that numbered copy (so
+every later use sees the same partition boundaries), and adds to each slice
+the number of rows of its group in earlier partitions. Only a group that starts before a
 partition boundary needs such an offset, so the offset table has at most one
 row per partition and is safe to broadcast.
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from askroute.session import shuffle_partitions
+from askroute.session import cut_lineage, shuffle_partitions
 
 _PART = "_part"
 _LOCAL = "_local_pos"
@@ -65,8 +66,10 @@ def rank_within_groups(
     ranged = df.repartitionByRange(n, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
     ranged = ranged.withColumn(_PART, F.spark_partition_id())
     schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = ranged.mapInPandas(_local_positions(group), schema)
-    counts = ranged.groupBy(_PART, group).agg(F.count(F.lit(1)).alias("_rows"))
+    # One materialised copy: a second plan branch would sample its own range bounds
+    # and number partitions differently.
+    local = cut_lineage(ranged.mapInPandas(_local_positions(group), schema))
+    counts = local.groupBy(_PART, group).agg(F.max(_LOCAL).alias("_rows"))
     before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
