@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.functions.columns import sigmoid
-from askroute.operators import diagnostics, features, metrics, models, profiles, stats, tags
+from askroute.operators import diagnostics, embeddings, features, metrics, models, profiles, stats, tags
 from askroute.operators.ranking import rank_candidates as rank_by_score
 from askroute.plans import lists
 from askroute.plans.ingest import ingest_intake, load_kind
-from askroute.plans.pipeline import compare_model_families, leakage_free_cv, run_pipeline
+from askroute.plans.pipeline import (
+    compare_model_families,
+    compare_presets,
+    feature_rows,
+    leakage_free_cv,
+    learned_similarity,
+    run_pipeline,
+)
 from askroute.session import fresh_path
 from askroute.sources import intake as intake_parsing
 from askroute.sources import sinks, tables
@@ -419,3 +426,69 @@ def tagged_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
         fresh_path(spark, "run"),
     )
     return result.predictions
+
+
+# ---------------------------------------------------------------- embeddings
+
+
+def embedding_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    inv, req = _history(spark, folder), tables.requests(spark, folder)
+    experts, qs = tables.experts(spark, folder), tables.questions(spark, folder)
+    return embeddings.embedding_corpus(
+        profiles.enrich_invitations(inv, experts, qs), profiles.enrich_candidates(req, experts, qs)
+    )
+
+
+def train_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.train_word_vectors(embedding_corpus(spark, folder), size=100, window=5, min_count=5, seed=0)
+
+
+def _learned_similarity(spark, folder, out_dir):
+    return learned_similarity(
+        _history(spark, folder),
+        tables.requests(spark, folder),
+        tables.experts(spark, folder),
+        tables.questions(spark, folder),
+        out_dir,
+    )
+
+
+TRAIN_WITH_SIMILARITY = ["label", "u_id", "q_id", *features.BASE_FEATURES, features.SIMILARITY]
+
+
+def similarity_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training and candidate feature tables with the learned similarity; return the training one."""
+    out_dir = fresh_path(spark, "similarity")
+    _, sims = _learned_similarity(spark, folder, out_dir)
+    train = embeddings.attach_similarity(_train(spark, folder), sims).select(*TRAIN_WITH_SIMILARITY)
+    cand = embeddings.attach_similarity(_candidate_features(spark, folder), sims).select(
+        "q_id", "u_id", "request_set", *features.BASE_FEATURES, features.SIMILARITY
+    )
+    _write_parquet(cand, spark, "candidate_features_sim")
+    return _write_parquet(train, spark, "train_features_sim")
+
+
+def zeroed_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic run on all eight features; low-rate experts and questions get probability 0."""
+    out_dir = fresh_path(spark, "run")
+    _, sims = _learned_similarity(spark, folder, out_dir)
+    result = run_pipeline(
+        _history(spark, folder),
+        tables.requests(spark, folder),
+        tables.questions(spark, folder),
+        sims,
+        "all",
+        out_dir,
+        zero_low=True,
+    )
+    return result.predictions
+
+
+def feature_preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    out_dir = fresh_path(spark, "presets")
+    inv, qs = _history(spark, folder), tables.questions(spark, folder)
+    _, sims = _learned_similarity(spark, folder, out_dir)
+    rows = inv.where(F.col("label").isNotNull()).select("label", "u_id", "q_id")
+    train = feature_rows(rows, inv, qs, with_tag_answers=True, similarity=sims)
+    train.write.parquet(f"{out_dir}/train")
+    return compare_presets(spark.read.parquet(f"{out_dir}/train"), ["all", "core", "tagged", "tagged_small", "rates"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askroute.functions.columns import fill_zero
-from askroute.operators import features, models, tags
+from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
 from askroute.operators.stats import question_answer_stats, user_answer_stats
 from askroute.session import keep
@@ -189,3 +189,28 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.when(F.col("predicted") == F.col("label"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("accuracy"),
     )
+
+
+def learned_similarity(
+    inv: DataFrame,
+    requests: DataFrame,
+    experts: DataFrame,
+    questions: DataFrame,
+    out_dir: str,
+    size: int = 100,
+    window: int = 5,
+    min_count: int = 5,
+    seed: int = 0,
+) -> tuple[DataFrame, DataFrame]:
+    """Train word vectors on the invitation and candidate corpus and score every distinct pair of both.
+
+    Returns (vectors, similarities); both are written under ``out_dir`` and read back.
+    """
+    corpus = embeddings.embedding_corpus(
+        profiles.enrich_invitations(inv, experts, questions), profiles.enrich_candidates(requests, experts, questions)
+    )
+    vectors = _written(embeddings.train_word_vectors(corpus, size, window, min_count, seed), f"{out_dir}/vectors")
+    pairs = inv.select("q_id", "u_id").unionByName(requests.select("q_id", "u_id"))
+    words = embeddings.pair_words(pairs, experts, questions)
+    sims = _written(embeddings.pair_similarity(words, vectors), f"{out_dir}/similarity")
+    return vectors, sims
