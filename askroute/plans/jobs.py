@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.functions.columns import sigmoid
-from askroute.operators import diagnostics, embeddings, features, metrics, models, profiles, stats, tags
+from askroute.operators import diagnostics, embeddings, features, metrics, models, profiles, stats, tags, upsert
 from askroute.operators.ranking import rank_candidates as rank_by_score
 from askroute.plans import lists
 from askroute.plans.ingest import ingest_intake, load_kind
@@ -27,6 +27,7 @@ from askroute.plans.pipeline import (
 from askroute.session import fresh_path
 from askroute.sources import intake as intake_parsing
 from askroute.sources import sinks, tables
+from askroute.streaming import intake_stream
 
 CORE = features.PRESETS["core"]
 
@@ -492,3 +493,60 @@ def feature_preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
     train = feature_rows(rows, inv, qs, with_tag_answers=True, similarity=sims)
     train.write.parquet(f"{out_dir}/train")
     return compare_presets(spark.read.parquet(f"{out_dir}/train"), ["all", "core", "tagged", "tagged_small", "rates"])
+
+
+# ------------------------------------------------------- upserts and appends
+
+
+def upsert_expert_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the intake's latest profile lines into expert_profiles and write the merged table."""
+    updates = intake_parsing.load_users(_classified(spark, folder))
+    merged = upsert.upsert_expert_profiles(tables.experts(spark, folder), updates)
+    return _write_parquet(merged, spark, "experts_merged")
+
+
+def upsert_question_posts(spark: SparkSession, folder: str) -> DataFrame:
+    updates = intake_parsing.load_questions(_classified(spark, folder))
+    merged = upsert.upsert_question_posts(tables.questions(spark, folder), updates)
+    return _write_parquet(merged, spark, "questions_merged")
+
+
+def append_invitation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the intake's accepted invitation lines to the history once; quarantine the rest."""
+    classified = _classified(spark, folder).where(F.col("file_kind") == intake_parsing.INVITED)
+    target = fresh_path(spark, "appended_invitations")
+    intake_parsing.quarantine(classified).write.mode("error").parquet(f"{target}-quarantine")
+    appended = upsert.append_invitation_lines(intake_parsing.load_invitations(classified), target)
+    return upsert.history_with_appended(_history(spark, folder), spark.read.parquet(target) if appended else None)
+
+
+# ----------------------------------------------------------------- streaming
+
+INTAKE_FILE = "intake_lines.parquet"
+
+
+def incremental_intake_load(spark: SparkSession, folder: str) -> DataFrame:
+    return intake_stream.incremental_intake_load(
+        spark, folder, fresh_path(spark, "intake_stream"), fresh_path(spark, "intake_stream_progress"), glob=INTAKE_FILE
+    )
+
+
+def stream_user_answer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return intake_stream.stream_answer_stats(
+        spark, _history(spark, folder), folder, "u_id",
+        fresh_path(spark, "user_stats_stream"), fresh_path(spark, "user_stats_progress"), glob=INTAKE_FILE,
+    )
+
+
+def stream_question_answer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return intake_stream.stream_answer_stats(
+        spark, _history(spark, folder), folder, "q_id",
+        fresh_path(spark, "question_stats_stream"), fresh_path(spark, "question_stats_progress"), glob=INTAKE_FILE,
+    )
+
+
+def stream_profile_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    return intake_stream.stream_profile_upserts(
+        spark, tables.experts(spark, folder), folder,
+        fresh_path(spark, "profile_stream"), fresh_path(spark, "profile_stream_progress"), glob=INTAKE_FILE,
+    )

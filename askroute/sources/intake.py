@@ -45,11 +45,15 @@ def _fields(kind: Column, text: Column) -> Column:
     return F.when(kind.isin(*CANDIDATE_KINDS), comma).otherwise(blank)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, ``is_header``, ``accepted`` and ``reason`` to each distinct intake line."""
+def classify_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Add ``fields``, ``is_header``, ``accepted`` and ``reason`` to each distinct intake line.
+
+    ``dedupe=False`` is for callers that have already removed redelivered copies
+    (a stream deduplicates with bounded state before classifying).
+    """
     kind = F.col("file_kind")
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    df = distinct_lines(lines).withColumn("_text", text).withColumn("fields", _fields(kind, F.col("_text")))
+    df = (distinct_lines(lines) if dedupe else lines).withColumn("_text", text).withColumn("fields", _fields(kind, F.col("_text")))
     n = F.size(F.col("fields"))
     f1, f2, f3 = (F.get(F.col("fields"), i) for i in range(3))
     is_candidate = kind.isin(*CANDIDATE_KINDS)
@@ -179,3 +183,79 @@ def intake_summary(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("accepted")).alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
     )
+
+
+# Reference SQL (DuckDB) over a view intake_lines.
+_CLASSIFIED_CTE = r"""
+with d as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by drop_id, line_no) as rn from intake_lines
+  ) x where rn = 1
+), t as (
+  select *, regexp_replace(line, '\r$', '') as text from d
+), f as (
+  select *,
+    case when file_kind in ('validate_nolabel', 'test_nolabel')
+         then string_split(regexp_replace(text, '^\s+|\s+$', '', 'g'), ',')
+         else regexp_extract_all(text, '\S+') end as fields,
+    file_kind in ('validate_nolabel', 'test_nolabel')
+      and regexp_replace(text, '^\s+|\s+$', '', 'g') = 'qid,uid,label' as is_header
+  from t
+), c as (
+  select *,
+    not is_header and (
+      case file_kind
+        when 'user_info' then len(fields) = 4 and regexp_full_match(fields[1], '[0-9a-f]{32}')
+        when 'question_info' then len(fields) = 7 and regexp_full_match(fields[1], '[0-9a-f]{32}')
+        when 'invited_info_train' then len(fields) = 3 and regexp_full_match(fields[1], '[0-9a-f]{32}')
+             and regexp_full_match(fields[2], '[0-9a-f]{32}') and fields[3] in ('0', '1')
+        when 'validate_nolabel' then (len(fields) = 2 or (len(fields) = 3 and fields[3] = ''))
+             and regexp_full_match(fields[1], '[0-9a-f]{32}') and regexp_full_match(fields[2], '[0-9a-f]{32}')
+        when 'test_nolabel' then (len(fields) = 2 or (len(fields) = 3 and fields[3] = ''))
+             and regexp_full_match(fields[1], '[0-9a-f]{32}') and regexp_full_match(fields[2], '[0-9a-f]{32}')
+        else false end) as accepted
+  from f
+)
+"""
+
+INGEST_SUMMARY_SQL = _CLASSIFIED_CTE + """
+select file_kind, cast(count(*) as bigint) as lines,
+       cast(count(*) filter (where accepted) as bigint) as accepted,
+       cast(count(*) filter (where not accepted) as bigint) as rejected
+from c where not is_header group by file_kind
+"""
+
+LOAD_USERS_SQL = _CLASSIFIED_CTE + """
+select u_id, u_labels, u_profile_words, u_profile_chars from (
+  select fields[1] as u_id,
+         list_filter(string_split(fields[2], '/'), lambda x: x <> '') as u_labels,
+         list_filter(string_split(fields[3], '/'), lambda x: x <> '') as u_profile_words,
+         list_filter(string_split(fields[4], '/'), lambda x: x <> '') as u_profile_chars,
+         row_number() over (partition by fields[1] order by drop_id desc, line_no desc) as rn
+  from c where accepted and file_kind = 'user_info'
+) x where rn = 1
+"""
+
+LOAD_QUESTIONS_SQL = _CLASSIFIED_CTE + """
+select q_id, q_label, q_words, q_chars, q_thumbs, q_answers, q_g_answers from (
+  select fields[1] as q_id, fields[2] as q_label,
+         list_filter(string_split(fields[3], '/'), lambda x: x <> '') as q_words,
+         list_filter(string_split(fields[4], '/'), lambda x: x <> '') as q_chars,
+         case when regexp_full_match(fields[5], '[0-9]+') then try_cast(fields[5] as bigint) end as q_thumbs,
+         case when regexp_full_match(fields[6], '[0-9]+') then try_cast(fields[6] as bigint) end as q_answers,
+         case when regexp_full_match(fields[7], '[0-9]+') then try_cast(fields[7] as bigint) end as q_g_answers,
+         row_number() over (partition by fields[1] order by drop_id desc, line_no desc) as rn
+  from c where accepted and file_kind = 'question_info'
+) x where rn = 1
+"""
+
+LOAD_INVITATIONS_SQL = _CLASSIFIED_CTE + """
+select drop_id, line_no, fields[1] as q_id, fields[2] as u_id, cast(fields[3] as int) as label
+from c where accepted and file_kind = 'invited_info_train'
+"""
+
+LOAD_CANDIDATES_SQL = _CLASSIFIED_CTE + """
+select drop_id, line_no, fields[1] as q_id, fields[2] as u_id,
+       case when file_kind = 'validate_nolabel' then 'validate' else 'test' end as request_set
+from c where accepted and file_kind in ('validate_nolabel', 'test_nolabel')
+"""
