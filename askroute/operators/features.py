@@ -223,3 +223,5 @@ select q_id, u_id, request_set,
             else 1.0 / (1.0 + exp(-(u_weighted_answers_rate + q_weighted_answers_rate))) end as probability
 from ({PREDICT_FEATURE_TABLE_SQL}) t
 """
+
+KNN_SCORES_SQL_INPUTS = (TRAIN_FEATURE_TABLE_SQL, PREDICT_FEATURE_TABLE_SQL)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.functions.columns import sigmoid
-from askroute.operators import diagnostics, embeddings, features, metrics, models, profiles, stats, tags, upsert
+from askroute.operators import diagnostics, embeddings, features, knn, metrics, models, profiles, stats, tags, upsert
 from askroute.operators.ranking import rank_candidates as rank_by_score
 from askroute.plans import lists
 from askroute.plans.ingest import ingest_intake, load_kind
@@ -550,3 +550,10 @@ def stream_profile_upserts(spark: SparkSession, folder: str) -> DataFrame:
         spark, tables.experts(spark, folder), folder,
         fresh_path(spark, "profile_stream"), fresh_path(spark, "profile_stream_progress"), glob=INTAKE_FILE,
     )
+
+
+def knn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of answered invitations among the 10 training rows nearest to each distinct candidate pair."""
+    train = _train(spark, folder).select("label", *CORE)
+    cands = _candidate_features(spark, folder).select("q_id", "u_id", *CORE).distinct()
+    return knn.knn_scores(train, cands, CORE, k=10)
