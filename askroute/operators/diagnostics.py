@@ -155,3 +155,28 @@ def require_unique_keys(experts: DataFrame, questions: DataFrame) -> None:
     if bad:
         names = ", ".join(f"{r['table_name']}:{r['id']}" for r in bad)
         raise ValueError(f"dimension ids repeat: {names}")
+
+
+LOOKUP_ROWS_SQL = """
+with top as (select u_id from invite_history group by u_id order by count(*) desc, u_id limit 1)
+select q_id, u_id, label from invite_history where u_id = (select u_id from top)
+"""
+
+SEARCH_PAIRS_SQL = """
+with prof as (
+  select u_id, min(u_profile_words) as w from (select distinct * from expert_profiles) p
+  group by u_id having count(*) = 1
+), topq as (select q_id from invite_history group by q_id order by count(*) desc, q_id limit 1),
+words as (select q_words from question_posts where q_id = (select q_id from topq))
+select h.q_id, h.u_id, h.label
+from invite_history h join question_posts q on q.q_id = h.q_id join prof p on p.u_id = h.u_id
+where q.q_words = (select q_words from words) and array_to_string(p.w, '/') like '%11%'
+order by h.u_id, h.q_id, h.label nulls last limit 200
+"""
+
+BROWSE_SORTED_SQL = """
+select cast(row_number() over (order by h.u_id, h.q_id, h.label nulls last, q.q_label nulls last) as int) as pos,
+       h.u_id, h.q_id, h.label, q.q_label
+from invite_history h left join question_posts q on q.q_id = h.q_id
+order by pos limit 200
+"""

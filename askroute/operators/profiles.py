@@ -60,3 +60,34 @@ def enrich_candidates(requests: DataFrame, experts: DataFrame, questions: DataFr
 
 def enrich_invitations(inv: DataFrame, experts: DataFrame, questions: DataFrame) -> DataFrame:
     return enrich(inv, experts, questions, ["q_id", "u_id", "label"])
+
+
+# Reference SQL (DuckDB). Profiles whose rows all agree, one row per id.
+UNIQUE_PROFILES_CTE = """
+prof as (
+  select u_id, min(u_labels) as u_labels, min(u_profile_words) as u_profile_words,
+         min(u_profile_chars) as u_profile_chars
+  from (select distinct * from expert_profiles) p group by u_id having count(*) = 1
+)
+"""
+
+SPLIT_TOKEN_LISTS_SQL = """
+select u_id, list_filter(u_labels, lambda x: x <> '') as u_labels,
+       list_filter(u_profile_words, lambda x: x <> '') as u_profile_words,
+       list_filter(u_profile_chars, lambda x: x <> '') as u_profile_chars
+from expert_profiles
+"""
+
+ENRICH_CANDIDATES_SQL = f"""
+with {UNIQUE_PROFILES_CTE}
+select r.q_id, r.u_id, r.request_set, p.u_labels, p.u_profile_words, p.u_profile_chars,
+       q.q_label, q.q_words, q.q_chars, q.q_thumbs, q.q_answers, q.q_g_answers
+from invite_requests r left join prof p on p.u_id = r.u_id left join question_posts q on q.q_id = r.q_id
+"""
+
+ENRICH_INVITATIONS_SQL = f"""
+with {UNIQUE_PROFILES_CTE}
+select h.q_id, h.u_id, h.label, p.u_labels, p.u_profile_words, p.u_profile_chars,
+       q.q_label, q.q_words, q.q_chars, q.q_thumbs, q.q_answers, q.q_g_answers
+from invite_history h left join prof p on p.u_id = h.u_id left join question_posts q on q.q_id = h.q_id
+"""

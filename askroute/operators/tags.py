@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askroute.functions.columns import drop_empty_tokens, saturate, sigmoid
 from askroute.operators.joins import frequent_keys, keys_by_frequency, salted_join
-from askroute.operators.profiles import enrich_candidates, unique_profiles
+from askroute.operators.profiles import UNIQUE_PROFILES_CTE, enrich_candidates, unique_profiles
 from askroute.operators.stats import question_answer_stats, question_ease_score, user_activity_score
 
 ANSWERS_BY_TAGGED_USERS_SQL = """
@@ -198,3 +198,57 @@ __all__ = [
     "user_top_tags",
     "word_overlap",
 ]
+
+
+_PAIR_TAGS_CTE = f"""
+with {UNIQUE_PROFILES_CTE}, e as (
+  select r.q_id, r.u_id, r.request_set, p.u_labels, p.u_profile_words, q.q_label, q.q_words
+  from invite_requests r left join prof p on p.u_id = r.u_id left join question_posts q on q.q_id = r.q_id
+), t as (
+  select *, list_distinct(list_filter(u_labels, lambda x: x <> '')) as tags,
+         list_distinct(list_filter(coalesce(u_profile_words, []), lambda x: x <> '')) as aw,
+         list_distinct(list_filter(coalesce(q_words, []), lambda x: x <> '')) as bw
+  from e
+)
+"""
+
+TAG_MATCH_SQL = _PAIR_TAGS_CTE + """
+select q_id, u_id, request_set,
+       case when q_label <> '' and list_contains(u_labels, q_label) then 1.0 else 0.0 end as tag_match
+from t
+"""
+
+TAG_ROUGE1_SQL = _PAIR_TAGS_CTE + """
+select q_id, u_id, request_set,
+       case when len(tags) > 0 then (case when list_contains(tags, q_label) then 1.0 else 0.0 end) / len(tags)
+            else 0.0 end as tag_rouge1
+from t
+"""
+
+WORD_OVERLAP_SQL = _PAIR_TAGS_CTE + """
+select q_id, u_id, request_set,
+       case when len(list_distinct(list_concat(aw, bw))) > 0
+            then len(list_intersect(aw, bw))::double / len(list_distinct(list_concat(aw, bw))) else 0.0 end
+         as word_overlap
+from t
+"""
+
+HEURISTIC_FEATURES_SQL = _PAIR_TAGS_CTE + """
+, act as (select u_id, count(*) as n from invite_history where label = 1 group by u_id)
+, ease as (select q_id, count(*) as n from invite_history where label = 1 group by q_id)
+select t.q_id, t.u_id, t.request_set,
+       case when t.q_label <> '' and list_contains(t.u_labels, t.q_label) then 1.0 else 0.0 end as tag_match,
+       case when len(t.tags) > 0 then (case when list_contains(t.tags, t.q_label) then 1.0 else 0.0 end) / len(t.tags)
+            else 0.0 end as tag_rouge1,
+       0.0 as zero_slot,
+       coalesce(act.n::double / (1 + act.n), 0) as user_activity_score,
+       coalesce(1.0 / (1.0 + exp(-ease.n::double)), 0) as question_ease_score
+from t left join act on act.u_id = t.u_id left join ease on ease.q_id = t.q_id
+"""
+
+HISTORY_TAG_AFFINITY_SQL = f"""
+with top as ({USER_TOP_TAGS_SQL})
+select r.q_id, r.u_id, r.request_set, coalesce(1.0 / (1.0 + exp(-top.n::double)), 0) as affinity
+from invite_requests r left join question_posts q on q.q_id = r.q_id
+left join top on top.u_id = r.u_id and top.q_label = q.q_label
+"""

@@ -557,3 +557,62 @@ def knn_scores(spark: SparkSession, folder: str) -> DataFrame:
     train = _train(spark, folder).select("label", *CORE)
     cands = _candidate_features(spark, folder).select("q_id", "u_id", *CORE).distinct()
     return knn.knn_scores(train, cands, CORE, k=10)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Jobs that compose several operators; the SQL states what each returns.
+
+WRITE_LIBSVM_SQL = f"""
+select printf('%.6f', label) || ' 0:' || printf('%.6f', u_weighted_answers_rate) || ' 1:'
+       || printf('%.6f', q_weighted_answers_rate) || ' 2:' || printf('%.6f', log_q_answers) || ' ' as line
+from ({features.TRAIN_FEATURE_TABLE_SQL}) t
+"""
+
+READ_LIBSVM_SQL = f"""
+select round(label, 6) as label,
+       [round(u_weighted_answers_rate, 6), round(q_weighted_answers_rate, 6), round(log_q_answers, 6)] as features
+from ({features.TRAIN_FEATURE_TABLE_SQL}) t
+"""
+
+WRITE_PREDICTIONS_SQL = f"""
+select q_id as qid, u_id as uid,
+       printf('%.6f', 1.0 / (1.0 + exp(-(u_weighted_answers_rate + q_weighted_answers_rate)))) as label
+from ({features.PREDICT_FEATURE_TABLE_SQL}) t
+"""
+
+WRITE_INSPECTION_TABLE_SQL = f"""
+with {profiles.UNIQUE_PROFILES_CTE}
+select h.label, q.q_label,
+  case when len(list_filter(p.u_labels, lambda x: x <> '')) = 0 then '/'
+       else array_to_string(list_filter(p.u_labels, lambda x: x <> ''), '/') end as u_labels,
+  case when len(list_filter(q.q_words, lambda x: x <> '')) = 0 then '/'
+       else array_to_string(list_filter(q.q_words, lambda x: x <> ''), '/') end as q_words,
+  case when len(list_filter(p.u_profile_words, lambda x: x <> '')) = 0 then '/'
+       else array_to_string(list_filter(p.u_profile_words, lambda x: x <> ''), '/') end as u_profile_words,
+  case when len(list_filter(q.q_chars, lambda x: x <> '')) = 0 then '/'
+       else array_to_string(list_filter(q.q_chars, lambda x: x <> ''), '/') end as q_chars,
+  case when len(list_filter(p.u_profile_chars, lambda x: x <> '')) = 0 then '/'
+       else array_to_string(list_filter(p.u_profile_chars, lambda x: x <> ''), '/') end as u_profile_chars,
+  q.q_thumbs, q.q_answers, q.q_g_answers
+from invite_history h left join prof p on p.u_id = h.u_id left join question_posts q on q.q_id = h.q_id
+"""
+
+TRAIN_NAIVE_BAYES_SQL = f"""
+with train as ({features.TRAIN_FEATURE_TABLE_SQL}), cand as ({features.PREDICT_FEATURE_TABLE_SQL}),
+s as (
+  select label, count(*) as n, sum(u_weighted_answers_rate) as s1, sum(q_weighted_answers_rate) as s2,
+         sum(log_q_answers) as s3
+  from train group by label
+), m as (
+  select label, ln(n / (select sum(n) from s)) as lp,
+         ln((s1 + 1) / (s1 + s2 + s3 + 3)) as t1, ln((s2 + 1) / (s1 + s2 + s3 + 3)) as t2,
+         ln((s3 + 1) / (s1 + s2 + s3 + 3)) as t3
+  from s
+), m0 as (select * from m where label = 0), m1 as (select * from m where label = 1)
+select c.q_id, c.u_id, c.request_set,
+  1.0 / (1.0 + exp(
+    (m0.lp + c.u_weighted_answers_rate * m0.t1 + c.q_weighted_answers_rate * m0.t2 + c.log_q_answers * m0.t3)
+  - (m1.lp + c.u_weighted_answers_rate * m1.t1 + c.q_weighted_answers_rate * m1.t2 + c.log_q_answers * m1.t3)
+  )) as probability
+from cand c, m0, m1
+"""
