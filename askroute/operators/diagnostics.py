@@ -25,6 +25,12 @@ select distinct u_id from invite_requests r
 where not exists (select 1 from invite_history h where h.u_id = r.u_id)
 """
 
+COLD_START_QUESTIONS_SQL = """
+select q_id, cast(count(*) as bigint) as request_rows from invite_requests r
+where not exists (select 1 from invite_history h where h.q_id = r.q_id)
+group by q_id
+"""
+
 COLD_START_PAIR_COUNT_SQL = """
 select cast(count(*) as bigint) as cold_rows from invite_requests r
 where not exists (select 1 from invite_history h where h.u_id = r.u_id)
@@ -70,6 +76,16 @@ def cold_start_report(requests: DataFrame, inv: DataFrame) -> DataFrame:
     )
 
 
+def cold_start_questions(requests: DataFrame, inv: DataFrame) -> DataFrame:
+    """Requested questions with no history row (any label), with their request rows, repeats counted.
+
+    Requests are reduced to one row per question before the anti-join.
+    """
+    per_question = requests.groupBy("q_id").agg(F.count(F.lit(1)).alias("request_rows"))
+    known = inv.select("q_id").distinct()
+    return per_question.join(known, "q_id", "left_anti")
+
+
 def approx_cold_start_user_count(requests: DataFrame, inv: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct cold and distinct candidate experts (relative sd ``rsd``).
 

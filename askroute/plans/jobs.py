@@ -185,6 +185,10 @@ def cold_start_pair_count(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.cold_start_pair_count(tables.requests(spark, folder), _history(spark, folder))
 
 
+def cold_start_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.cold_start_questions(tables.requests(spark, folder), _history(spark, folder))
+
+
 def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.cold_start_report(tables.requests(spark, folder), _history(spark, folder))
 

@@ -21,6 +21,7 @@ CASES = {
     "cold_start_report": (jobs.cold_start_report, diagnostics.COLD_START_REPORT_SQL),
     "cold_start_users": (jobs.cold_start_users, diagnostics.COLD_START_USERS_SQL),
     "cold_start_pair_count": (jobs.cold_start_pair_count, diagnostics.COLD_START_PAIR_COUNT_SQL),
+    "cold_start_questions": (jobs.cold_start_questions, diagnostics.COLD_START_QUESTIONS_SQL),
     "validate_profile_keys": (jobs.validate_profile_keys, diagnostics.VALIDATE_PROFILE_KEYS_SQL),
     "train_features": (jobs.train_features, features.TRAIN_FEATURES_SQL),
     "fill_feature_defaults": (jobs.fill_feature_defaults, features.FILL_FEATURE_DEFAULTS_SQL),
