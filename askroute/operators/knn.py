@@ -54,7 +54,8 @@ def knn_vector_scores(train: DataFrame, queries: DataFrame, cols: Sequence[str],
     ).collect()[0]
     extent = max([float(span[c] or 0.0) for c in cols] + [1e-9])
     totals = points.agg(F.sum("n").alias("n"), F.sum("p").alias("p")).collect()[0]
-    w = width or extent / 64.0
+    # Fine cells first: dense regions resolve at once; sparse queries widen.
+    w = width or extent / 4096.0
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in itertools.product((-1, 0, 1), repeat=d)])
     done = []
     while True:
