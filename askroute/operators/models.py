@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askroute.session import keep
+from askroute.session import cut_lineage, keep, work_dir
 
 FEATURES_VEC = "features_vec"
 # Spark caps tree depth at 30; "as deep as allowed" means that cap.
@@ -59,16 +59,23 @@ def train_logistic(df: DataFrame, cols: Sequence[str], reg: float = 0.001, max_i
     return _fit(lr, df, cols)
 
 
+# Deep trees: keep each row's node id cached between levels (checkpointed every
+# 10 levels) instead of re-walking the tree, and split more nodes per pass.
+DEEP_TREE = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
+
+
 def train_decision_tree(df: DataFrame, cols: Sequence[str], max_depth: int = MAX_TREE_DEPTH, seed: int = 0) -> PipelineModel:
-    tree = DecisionTreeClassifier(featuresCol=FEATURES_VEC, labelCol="label", maxDepth=max_depth, seed=seed)
+    work_dir(df.sparkSession)
+    tree = DecisionTreeClassifier(featuresCol=FEATURES_VEC, labelCol="label", maxDepth=max_depth, seed=seed, **DEEP_TREE)
     return _fit(tree, df, cols)
 
 
 def train_random_forest(
     df: DataFrame, cols: Sequence[str], num_trees: int = 10, max_depth: int = MAX_TREE_DEPTH, seed: int = 0
 ) -> PipelineModel:
+    work_dir(df.sparkSession)
     forest = RandomForestClassifier(
-        featuresCol=FEATURES_VEC, labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed
+        featuresCol=FEATURES_VEC, labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed, **DEEP_TREE
     )
     return _fit(forest, df, cols)
 
@@ -180,6 +187,13 @@ def cross_validate(
         model = trainer(data.where(F.col("fold") != f), cols)
         part = held_out_predictions(model, data.where(F.col("fold") == f)).select("fold", "label", "predicted")
         scored = part if scored is None else scored.unionByName(part)
+    result = cut_lineage(fold_accuracy(scored))
+    data.unpersist()
+    return result
+
+
+def fold_accuracy(scored: DataFrame) -> DataFrame:
+    """Per fold: held-out rows and the share whose predicted class equals the label."""
     return scored.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.when(F.col("predicted") == F.col("label"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("accuracy"),

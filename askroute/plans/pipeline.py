@@ -17,7 +17,7 @@ from askroute.functions.columns import fill_zero
 from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
 from askroute.operators.stats import question_answer_stats, user_answer_stats
-from askroute.session import keep
+from askroute.session import cut_lineage, keep
 from askroute.sources import sinks
 
 
@@ -185,10 +185,9 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
         model = models.train_logistic(view.where(F.col("fold") != f), list(cols))
         part = models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
         scored = part if scored is None else scored.unionByName(part)
-    return scored.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.when(F.col("predicted") == F.col("label"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("accuracy"),
-    )
+    result = cut_lineage(models.fold_accuracy(scored))
+    data.unpersist()
+    return result
 
 
 def learned_similarity(
