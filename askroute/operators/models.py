@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askroute.session import cut_lineage, keep, work_dir
+from askroute.session import DEFAULT_FIT_PARALLELISM, cut_lineage, keep, run_concurrently, work_dir
 
 FEATURES_VEC = "features_vec"
 # Spark caps tree depth at 30; "as deep as allowed" means that cap.
@@ -179,14 +179,22 @@ def cross_validate(
     cols: Sequence[str],
     trainer: Trainer = train_logistic,
     folds: int = 5,
+    parallelism: int = DEFAULT_FIT_PARALLELISM,
 ) -> DataFrame:
-    """One row per fold: rows held out and the accuracy of a model fitted on the other folds."""
+    """One row per fold: rows held out and the accuracy of a model fitted on the other folds.
+
+    The fold fits are independent and run ``parallelism`` at a time.
+    """
     data = keep(features.withColumn("fold", fold_column(folds)))
-    scored = None
-    for f in range(folds):
+
+    def held_out(f: int) -> DataFrame:
         model = trainer(data.where(F.col("fold") != f), cols)
-        part = held_out_predictions(model, data.where(F.col("fold") == f)).select("fold", "label", "predicted")
-        scored = part if scored is None else scored.unionByName(part)
+        return held_out_predictions(model, data.where(F.col("fold") == f)).select("fold", "label", "predicted")
+
+    parts = run_concurrently([lambda f=f: held_out(f) for f in range(folds)], parallelism)
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
     result = cut_lineage(fold_accuracy(scored))
     data.unpersist()
     return result

@@ -17,7 +17,7 @@ from askroute.functions.columns import fill_zero
 from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
 from askroute.operators.stats import question_answer_stats, user_answer_stats
-from askroute.session import cut_lineage, keep
+from askroute.session import cut_lineage, keep, run_concurrently
 from askroute.sources import sinks
 
 
@@ -89,8 +89,13 @@ def run_pipeline(
         feature_rows(cand_rows, inv, questions, needs_tags, similarity if needs_sim else None), paths["candidates"]
     )
     sinks.write_libsvm(train, cols, paths["libsvm"])
-    fold_scores = _written(models.cross_validate(train, cols, models.train_logistic, folds), paths["folds"])
-    model = models.train_logistic(train, cols)
+    # The final fit does not depend on the fold fits: run them side by side.
+    fold_scores, model = run_concurrently(
+        [
+            lambda: _written(models.cross_validate(train, cols, models.train_logistic, folds), paths["folds"]),
+            lambda: models.train_logistic(train, cols),
+        ]
+    )
     scored = models.positive_probability(model, cand)
     if zero_low:
         scored = features.zero_low_scores(scored)
@@ -173,8 +178,8 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
     wide = wide.withColumn("log_q_answers", fill_zero(F.col("log_q_answers")))
     wide = wide.select("fold", "label", "log_q_answers", *[f"u_w{f}" for f in range(folds)], *[f"q_w{f}" for f in range(folds)])
     data = keep(wide)
-    scored = None
-    for f in range(folds):
+
+    def held_out(f: int) -> DataFrame:
         view = data.select(
             "fold",
             "label",
@@ -183,8 +188,12 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
             "log_q_answers",
         )
         model = models.train_logistic(view.where(F.col("fold") != f), list(cols))
-        part = models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
-        scored = part if scored is None else scored.unionByName(part)
+        return models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
+
+    parts = run_concurrently([lambda f=f: held_out(f) for f in range(folds)])
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
     result = cut_lineage(models.fold_accuracy(scored))
     data.unpersist()
     return result

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +56,26 @@ def keep(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+T = TypeVar("T")
+
+# Model fits run at most this many at a time by default. Each concurrent fit
+# caches its own training rows (memory first, spilling to disk).
+DEFAULT_FIT_PARALLELISM = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = DEFAULT_FIT_PARALLELISM) -> list[T]:
+    """Run independent driver-side calls that each launch Spark jobs, ``parallelism`` at a time.
+
+    Spark schedules the jobs of all running calls together, so several small
+    fits share the cluster instead of queueing one after another (as Spark ML's
+    ``CrossValidator(parallelism=...)`` does). Results keep the order of ``tasks``.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(wrap(task)) for task in tasks]
+        return [f.result() for f in futures]
