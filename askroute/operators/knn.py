@@ -74,9 +74,11 @@ def knn_vector_scores(train: DataFrame, queries: DataFrame, cols: Sequence[str],
         kth = ranked.where((F.col("_cn") - F.col("n") < k) & (F.col("_cn") >= k))
         score = (F.col("_cp") - F.col("p") + (F.lit(k) - (F.col("_cn") - F.col("n"))) * F.col("p") / F.col("n")) / F.lit(k)
         ok = F.lit(True) if last else F.col("_dist") <= F.lit(w - _EPS)
-        resolved = cut_lineage(kth.where(ok).select(*[F.col(f"q_{c}").alias(c) for c in cols], score.alias("knn_score")))
-        done.append(resolved)
-        pending = cut_lineage(pending.join(resolved.select(*cols), cols, "left_anti"))
+        resolved = kth.where(ok).select(*[F.col(f"q_{c}").alias(c) for c in cols], score.alias("knn_score"))
+        # One materialised table per round: resolved queries carry a score, the rest NULL.
+        outcome = cut_lineage(pending.join(resolved.withColumn("_resolved", F.lit(True)), cols, "left"))
+        done.append(outcome.where(F.col("_resolved")).select(*cols, "knn_score"))
+        pending = outcome.where(F.col("_resolved").isNull()).select(*cols)
         if last:
             if pending.limit(1).count():
                 share = float(totals["p"] or 0.0) / float(totals["n"]) if totals["n"] else None
