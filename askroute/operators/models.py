@@ -191,7 +191,7 @@ def cross_validate(
         model = trainer(data.where(F.col("fold") != f), cols)
         return held_out_predictions(model, data.where(F.col("fold") == f)).select("fold", "label", "predicted")
 
-    parts = run_concurrently([lambda f=f: held_out(f) for f in range(folds)], parallelism)
+    parts = run_concurrently(features.sparkSession, [lambda f=f: held_out(f) for f in range(folds)], parallelism)
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)

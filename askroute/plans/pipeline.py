@@ -91,6 +91,7 @@ def run_pipeline(
     sinks.write_libsvm(train, cols, paths["libsvm"])
     # The final fit does not depend on the fold fits: run them side by side.
     fold_scores, model = run_concurrently(
+        train.sparkSession,
         [
             lambda: _written(models.cross_validate(train, cols, models.train_logistic, folds), paths["folds"]),
             lambda: models.train_logistic(train, cols),
@@ -190,7 +191,7 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
         model = models.train_logistic(view.where(F.col("fold") != f), list(cols))
         return models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
 
-    parts = run_concurrently([lambda f=f: held_out(f) for f in range(folds)])
+    parts = run_concurrently(inv.sparkSession, [lambda f=f: held_out(f) for f in range(folds)])
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)

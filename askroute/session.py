@@ -65,7 +65,9 @@ T = TypeVar("T")
 DEFAULT_FIT_PARALLELISM = 4
 
 
-def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = DEFAULT_FIT_PARALLELISM) -> list[T]:
+def run_concurrently(
+    spark: SparkSession, tasks: Sequence[Callable[[], T]], parallelism: int = DEFAULT_FIT_PARALLELISM
+) -> list[T]:
     """Run independent driver-side calls that each launch Spark jobs, ``parallelism`` at a time.
 
     Spark schedules the jobs of all running calls together, so several small
@@ -74,8 +76,7 @@ def run_concurrently(tasks: Sequence[Callable[[], T]], parallelism: int = DEFAUL
     """
     if parallelism <= 1 or len(tasks) <= 1:
         return [task() for task in tasks]
-    session = SparkSession.getActiveSession()
-    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+    wrap = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
         futures = [pool.submit(wrap(task)) for task in tasks]
         return [f.result() for f in futures]

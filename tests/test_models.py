@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from askroute.operators import embeddings, features, models
 from askroute.plans import jobs
+from askroute.session import run_concurrently
 from askroute.sources import tables
 from tests.conftest import data_dir
 
@@ -58,6 +59,19 @@ def test_folds_partition_rows_and_keep_pairs_together(spark, train):
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in cv)
 
 
+def test_concurrent_fold_fits_equal_sequential_ones(spark, train):
+    one_at_a_time = {r["fold"]: (r["rows"], r["accuracy"]) for r in models.cross_validate(train, CORE, parallelism=1).collect()}
+    side_by_side = {r["fold"]: (r["rows"], r["accuracy"]) for r in models.cross_validate(train, CORE, parallelism=5).collect()}
+    assert one_at_a_time == side_by_side
+
+
+def test_run_concurrently_keeps_task_order(spark):
+    ids = spark.range(1000)
+    tasks = [lambda n=n: ids.where(F.col("id") < n).count() for n in (5, 500, 0, 999, 50)]
+    assert run_concurrently(spark, tasks, parallelism=3) == [5, 500, 0, 999, 50]
+    assert run_concurrently(spark, tasks, parallelism=1) == [5, 500, 0, 999, 50]
+
+
 def test_leakage_free_folds(spark):
     cv = jobs.leakage_free_cross_validation(spark, data_dir("sf0.01")).collect()
     labelled = tables.history(spark, data_dir("sf0.01")).where("label is not null").count()
