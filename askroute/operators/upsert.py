@@ -14,6 +14,18 @@ from askroute.operators.profiles import PROFILE_LISTS, QUESTION_ATTRS
 from askroute.sources import intake
 
 INVITATION_KEYS = ["drop_id", "line_no"]
+# Up to this many drop ids are listed in a filter the Parquet scan pushes down;
+# beyond it the stored table is semi-joined with the drops instead.
+MAX_LISTED_DROPS = 10_000
+
+
+def rows_of_drops(stored: DataFrame, new_rows: DataFrame, max_listed: int = MAX_LISTED_DROPS) -> DataFrame:
+    """The rows of ``stored`` whose drop_id occurs in ``new_rows``."""
+    drops = new_rows.select("drop_id").distinct()
+    listed = [r["drop_id"] for r in drops.limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        return stored.where(F.col("drop_id").isin(listed))
+    return stored.join(drops, "drop_id", "left_semi")
 
 
 def upsert_expert_profiles(experts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -38,8 +50,7 @@ def new_invitation_lines(accepted: DataFrame, already: DataFrame | None) -> Data
     """
     if already is None:
         return accepted
-    drops = [r["drop_id"] for r in accepted.select("drop_id").distinct().collect()]
-    seen = already.where(F.col("drop_id").isin(drops)).select(*INVITATION_KEYS)
+    seen = rows_of_drops(already, accepted).select(*INVITATION_KEYS)
     return accepted.join(seen, INVITATION_KEYS, "left_anti")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from askroute.functions.columns import rate_weighted
-from askroute.operators.upsert import upsert_expert_profiles
+from askroute.operators.upsert import rows_of_drops, upsert_expert_profiles
 from askroute.sources import intake
 
 INTAKE_SCHEMA = T.StructType(
@@ -81,12 +81,7 @@ def _batch_writer(out_dir: str):
         lines = intake.distinct_lines(batch)
         register = _read_if_written(spark, f"{out_dir}/lines")
         if register is not None:
-            drops = [r["drop_id"] for r in lines.select("drop_id").distinct().collect()]
-            seen = (
-                register
-                .where((F.col("batch") < batch_id) & F.col("drop_id").isin(drops))
-                .select("drop_id", "line_no")
-            )
+            seen = rows_of_drops(register.where(F.col("batch") < batch_id), lines).select("drop_id", "line_no")
             lines = lines.join(seen, ["drop_id", "line_no"], "left_anti")
         classified = intake.classify_lines(lines, dedupe=False).persist()
         outputs = {

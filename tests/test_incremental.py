@@ -96,3 +96,15 @@ def test_append_twice_adds_nothing(spark):
     second = upsert.append_invitation_lines(accepted, target, spark.read.parquet(target))
     assert first > 0 and second == 0
     assert spark.read.parquet(target).count() == first
+
+
+def test_rows_of_drops_lists_or_joins_alike(spark):
+    stored = spark.createDataFrame(
+        [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d"), (None, 1, "e")],
+        "drop_id long, line_no int, v string",
+    )
+    new_rows = spark.createDataFrame([(1, 9), (3, 9), (3, 8), (7, 1), (None, 2)], "drop_id long, line_no int")
+    listed = sorted(upsert.rows_of_drops(stored, new_rows).collect())
+    joined = sorted(upsert.rows_of_drops(stored, new_rows, max_listed=1).collect())
+    assert listed == joined
+    assert [r["v"] for r in listed] == ["a", "b", "d"]
