@@ -12,7 +12,7 @@ No all-pairs product is formed. Equal training vectors are first collapsed to
 bucketed into grid cells of width w; each query joins the 3^d cells around its
 own on the cell key. Every row within distance w of the query lies in those
 cells, so a query whose k-th distance is at most w is exact. Unresolved
-queries retry with cells four times wider, until the cells span the data.
+queries retry with cells ``growth`` times wider, until the cells span the data.
 """
 
 from __future__ import annotations
@@ -41,7 +41,9 @@ def _distance(cols: Sequence[str]) -> Column:
     return F.round(F.sqrt(sq), 9)
 
 
-def knn_vector_scores(train: DataFrame, queries: DataFrame, cols: Sequence[str], k: int = 10, width: float | None = None) -> DataFrame:
+def knn_vector_scores(
+    train: DataFrame, queries: DataFrame, cols: Sequence[str], k: int = 10, width: float | None = None, growth: float = 4.0
+) -> DataFrame:
     """Scores for distinct query vectors: one row per distinct (cols) of ``queries`` with ``knn_score``."""
     cols = list(cols)
     d = len(cols)
@@ -86,7 +88,7 @@ def knn_vector_scores(train: DataFrame, queries: DataFrame, cols: Sequence[str],
             break
         if pending.limit(1).count() == 0:
             break
-        w *= 4.0
+        w *= growth
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
