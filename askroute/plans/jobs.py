@@ -20,6 +20,7 @@ from askroute.plans.pipeline import (
     compare_model_families,
     compare_presets,
     feature_rows,
+    holdout_ranked_lists,
     leakage_free_cv,
     learned_similarity,
     run_pipeline,
@@ -271,9 +272,8 @@ def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.ndcg_at_k(_share_lists(spark, folder), 10, 0, group="q_id")
 
 
-def additive_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """MRR, MAP and mean NDCG@5 of the additive score as a ranker of each question's invited experts."""
-    ranked = lists.lists_by_additive_score(_history(spark, folder))
+def _list_quality(ranked: DataFrame) -> DataFrame:
+    """Number of per-question lists, MRR, MAP and mean NDCG@5 of ranked (q_id, pos, rel) lists."""
     rr = metrics.reciprocal_ranks(ranked, group="q_id")
     ap = metrics.average_precision(ranked, group="q_id")
     nd = metrics.ndcg_at_k(ranked, 5, 0, group="q_id")
@@ -286,6 +286,20 @@ def additive_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def additive_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR, MAP and mean NDCG@5 of the additive score as a ranker of each question's invited experts."""
+    return _list_quality(lists.lists_by_additive_score(_history(spark, folder)))
+
+
+def holdout_rank_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR, MAP and mean NDCG@5 of the core logistic model ranking each question's held-out experts.
+
+    The held-out experts are the pairs of one pair-hashed fold of the history;
+    neither the model nor any rate feature it uses has seen their labels.
+    """
+    return _list_quality(holdout_ranked_lists(_history(spark, folder), tables.questions(spark, folder), CORE))
+
+
 # ---------------------------------------------------------------- raw intake
 
 

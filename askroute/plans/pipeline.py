@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from askroute.functions.columns import fill_zero
 from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
+from askroute.operators.ranking import rank_within_groups, score_order
 from askroute.operators.stats import question_answer_stats, user_answer_stats
 from askroute.session import cut_lineage, keep, run_concurrently
 from askroute.sources import sinks
@@ -155,15 +156,15 @@ def _weighted_without(key: str, f: int):
     return F.when(a > 0, a.cast("double") / n.cast("double") * F.ln(n.cast("double"))).otherwise(F.lit(0.0))
 
 
-def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] = features.PRESETS["core"], folds: int = 5) -> DataFrame:
-    """Five-fold accuracy where fold f's rate features come only from the other folds' rows.
+LEAKAGE_FREE_COLUMNS = ("u_weighted_answers_rate", "q_weighted_answers_rate", "log_q_answers")
+
+
+def fold_feature_table(inv: DataFrame, questions: DataFrame, folds: int = 5) -> DataFrame:
+    """Labelled rows with ids, label, fold, log_q_answers and, per fold f, rates counted without fold f.
 
     One pass counts rows and answers per (key, fold); the statistics without
-    fold f are totals minus fold f, so all five feature sets come from one join.
+    fold f are totals minus fold f, so all fold feature sets come from one join.
     """
-    allowed = {"u_weighted_answers_rate", "q_weighted_answers_rate", "log_q_answers"}
-    if not set(cols) <= allowed:
-        raise ValueError(f"leakage-free folds support {sorted(allowed)}")
     rows = inv.where(F.col("label").isNotNull()).select("q_id", "u_id", F.col("label").cast("double").alias("label"))
     rows = rows.withColumn("fold", models.fold_column(folds))
     u = _per_fold_counts(rows, "u_id", folds)
@@ -177,17 +178,36 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
     for f in range(folds):
         wide = wide.withColumn(f"u_w{f}", _weighted_without("u_id", f)).withColumn(f"q_w{f}", _weighted_without("q_id", f))
     wide = wide.withColumn("log_q_answers", fill_zero(F.col("log_q_answers")))
-    wide = wide.select("fold", "label", "log_q_answers", *[f"u_w{f}" for f in range(folds)], *[f"q_w{f}" for f in range(folds)])
-    data = keep(wide)
+    return wide.select(
+        "q_id", "u_id", "fold", "label", "log_q_answers", *[f"u_w{f}" for f in range(folds)], *[f"q_w{f}" for f in range(folds)]
+    )
+
+
+def fold_view(table: DataFrame, f: int) -> DataFrame:
+    """The rows of a fold feature table with the rate features that leave fold f out."""
+    return table.select(
+        "q_id",
+        "u_id",
+        "fold",
+        "label",
+        F.col(f"u_w{f}").alias("u_weighted_answers_rate"),
+        F.col(f"q_w{f}").alias("q_weighted_answers_rate"),
+        "log_q_answers",
+    )
+
+
+def _check_leakage_free(cols: Sequence[str]) -> None:
+    if not set(cols) <= set(LEAKAGE_FREE_COLUMNS):
+        raise ValueError(f"leakage-free folds support {sorted(LEAKAGE_FREE_COLUMNS)}")
+
+
+def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] = features.PRESETS["core"], folds: int = 5) -> DataFrame:
+    """Five-fold accuracy where fold f's rate features come only from the other folds' rows."""
+    _check_leakage_free(cols)
+    data = keep(fold_feature_table(inv, questions, folds))
 
     def held_out(f: int) -> DataFrame:
-        view = data.select(
-            "fold",
-            "label",
-            F.col(f"u_w{f}").alias("u_weighted_answers_rate"),
-            F.col(f"q_w{f}").alias("q_weighted_answers_rate"),
-            "log_q_answers",
-        )
+        view = fold_view(data, f)
         model = models.train_logistic(view.where(F.col("fold") != f), list(cols))
         return models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
 
@@ -200,6 +220,30 @@ def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] =
     return result
 
 
+def holdout_ranked_lists(
+    inv: DataFrame,
+    questions: DataFrame,
+    cols: Sequence[str] = features.PRESETS["core"],
+    holdout: int = 0,
+    folds: int = 5,
+) -> DataFrame:
+    """(q_id, u_id, score, rel, pos): each question's held-out experts ranked by a model that never saw them.
+
+    The held-out pairs are one pair-hashed fold of the labelled history. The
+    logistic model is fitted on the other folds, and every rate feature (for
+    training and held-out rows alike) is counted without the held-out fold, so
+    no held-out label reaches the model. rel is the pair's largest label.
+    """
+    _check_leakage_free(cols)
+    if not 0 <= holdout < folds:
+        raise ValueError("holdout must name one of the folds")
+    view = fold_view(cut_lineage(fold_feature_table(inv, questions, folds)), holdout)
+    model = models.train_logistic(view.where(F.col("fold") != holdout), list(cols))
+    scored = models.positive_probability(model, view.where(F.col("fold") == holdout), "score")
+    pairs = scored.groupBy("q_id", "u_id").agg(F.max("score").alias("score"), F.max("label").alias("rel"))
+    return rank_within_groups(pairs, "q_id", score_order("score", "u_id"))
+
+
 def learned_similarity(
     inv: DataFrame,
     requests: DataFrame,

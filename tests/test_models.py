@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askroute.operators import embeddings, features, models
-from askroute.plans import jobs
+from askroute.plans import jobs, pipeline
 from askroute.session import run_concurrently
 from askroute.sources import tables
 from tests.conftest import data_dir
@@ -112,3 +112,49 @@ def test_model_family_comparison_lists_every_family(spark):
     out = {r["model"]: r["mean_accuracy"] for r in jobs.model_family_comparison(spark, data_dir("sf0.001")).collect()}
     assert set(out) == {"logistic", "decision_tree", "random_forest", "naive_bayes", "linear_svm"}
     assert all(0.0 <= v <= 1.0 for v in out.values())
+
+
+def _brute_force_quality(ranked):
+    mrr, ap, ndcg = [], [], []
+    for _, g in ranked.groupby("q_id"):
+        g = g.sort_values("pos")
+        rel, pos = g["rel"].to_numpy(), g["pos"].to_numpy()
+        hits = pos[rel != 0]
+        mrr.append(1.0 / hits[0] if len(hits) else 0.0)
+        ap.append(float(np.mean([(i + 1) / p for i, p in enumerate(hits)])) if len(hits) else 0.0)
+        disc = np.log2(np.maximum(np.arange(1, len(rel) + 1), 2))
+        dcg = float(np.sum((rel / disc)[:5]))
+        ideal = float(np.sum((np.sort(rel)[::-1] / disc)[:5]))
+        ndcg.append(dcg / ideal if ideal > 0 else 0.0)
+    return len(mrr), float(np.mean(mrr)), float(np.mean(ap)), float(np.mean(ndcg))
+
+
+def test_holdout_rank_quality_matches_brute_force(spark):
+    folder = data_dir("sf0.01")
+    inv, qs = tables.history(spark, folder), tables.questions(spark, folder)
+    ranked = pipeline.holdout_ranked_lists(inv, qs, CORE).toPandas()
+    held_out = inv.where(F.col("label").isNotNull()).where(models.fold_column(5) == 0).select("q_id", "u_id").distinct()
+    assert len(ranked) == held_out.count()
+    for _, g in ranked.groupby("q_id"):
+        by_pos = g.sort_values("pos")
+        assert list(by_pos["pos"]) == list(range(1, len(g) + 1))
+        want = sorted(zip(-by_pos["score"].round(9), by_pos["u_id"]))
+        assert list(zip(-by_pos["score"].round(9), by_pos["u_id"])) == want
+    row = jobs.holdout_rank_quality(spark, folder).collect()[0]
+    lists, mrr, mean_ap, ndcg = _brute_force_quality(ranked)
+    assert row["lists"] == lists
+    assert row["mrr"] == pytest.approx(mrr, abs=1e-9)
+    assert row["map"] == pytest.approx(mean_ap, abs=1e-9)
+    assert row["ndcg5"] == pytest.approx(ndcg, abs=1e-9)
+
+
+def test_holdout_scores_do_not_see_held_out_labels(spark):
+    folder = data_dir("sf0.01")
+    inv, qs = tables.history(spark, folder), tables.questions(spark, folder)
+    held = models.fold_column(5) == 0
+    flipped = inv.withColumn("label", F.when(held & F.col("label").isNotNull(), 1 - F.col("label")).otherwise(F.col("label")))
+    a = pipeline.holdout_ranked_lists(inv, qs, CORE).select("q_id", "u_id", "score").toPandas()
+    b = pipeline.holdout_ranked_lists(flipped, qs, CORE).select("q_id", "u_id", "score").toPandas()
+    merged = a.merge(b, on=["q_id", "u_id"], suffixes=("_a", "_b"))
+    assert len(merged) == len(a) == len(b)
+    assert np.allclose(merged["score_a"], merged["score_b"], atol=1e-12)
