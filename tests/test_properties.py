@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from askroute.operators import features, stats
 from askroute.operators.joins import salted_join
 from askroute.operators.ranking import rank_within_groups, score_order
+from askroute.plans import jobs
 from askroute.sources import tables
 from tests.conftest import data_dir, rows_of_spark
 
@@ -68,3 +69,35 @@ def test_feature_tables_keep_their_row_counts(spark):
     inv, qs, req = tables.history(spark, folder), tables.questions(spark, folder), tables.requests(spark, folder)
     assert features.train_feature_table(inv, qs).count() == inv.where(F.col("label").isNotNull()).count()
     assert features.candidate_features(req, inv, qs).count() == req.count()
+
+
+PLANNED_JOBS = [
+    "user_answer_stats",
+    "question_answer_stats",
+    "train_features",
+    "train_feature_table",
+    "predict_feature_table",
+    "enrich_candidates",
+    "enrich_invitations",
+    "heuristic_features",
+    "history_tag_affinity",
+    "user_tag_answer_count",
+    "user_top_tags",
+    "answers_by_tagged_users",
+    "cold_start_users",
+    "cold_start_pair_count",
+    "rank_top5_invitees",
+    "embedding_corpus",
+    "tag_rouge1",
+    "word_overlap",
+]
+
+
+def test_plans_have_no_row_at_a_time_udf_or_cross_join(spark, capsys):
+    folder = data_dir("sf0.001")
+    for name in PLANNED_JOBS:
+        getattr(jobs, name)(spark, folder).explain()
+        plan = capsys.readouterr().out
+        assert "Physical Plan" in plan, name
+        for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
