@@ -27,7 +27,7 @@ from askroute.plans.pipeline import (
 )
 from askroute.session import fresh_path
 from askroute.sources import intake as intake_parsing
-from askroute.sources import sinks, tables
+from askroute.sources import catalog, sinks, tables
 from askroute.streaming import intake_stream
 
 CORE = features.PRESETS["core"]
@@ -87,6 +87,12 @@ def train_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return _write_parquet(table, spark, "train_features")
 
 
+def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the filled training feature table as a catalog table (dropped and rebuilt) and scan it back."""
+    table = features.train_feature_table(_history(spark, folder), tables.questions(spark, folder))
+    return catalog.materialize_table(table, f"{catalog.stage_database(spark)}.train_features", mode="overwrite")
+
+
 def _candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.candidate_features(
         tables.requests(spark, folder), _history(spark, folder), tables.questions(spark, folder)
