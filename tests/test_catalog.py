@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -72,3 +73,17 @@ def test_materialize_table_job_rebuilds_the_training_table(spark):
     assert rows_of_spark(first) == rows_of_spark(want)
     again = jobs.materialize_table(spark, folder)
     assert again.count() == want.count()
+
+
+def test_stage_tables_live_under_the_work_folder(spark):
+    from askroute.plans import jobs
+    from askroute.session import work_dir
+
+    table = jobs.materialize_table(spark, data_dir("odd"))
+    def local(path):
+        return re.sub(r"^file:/*", "/", path)
+
+    root = local(work_dir(spark)).rstrip("/")
+    files = table.inputFiles()
+    assert files
+    assert all(local(f).startswith(root + "/") for f in files), (root, files[:2])
