@@ -12,19 +12,25 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)), F.lit(0)).cast("int")
 
 
-def bounded_sample(labelled: DataFrame, label: str, max_bytes: int) -> DataFrame:
+def bounded_sample(labelled: DataFrame, label: str, max_bytes: int) -> tuple[DataFrame, dict]:
     """About ``max_bytes`` of text of each label at most: all rows, or a share of them picked by a hash of the text.
 
-    The rows keep (label, text). Labels are few by nature; their totals are read by the driver.
+    Returns the rows (label, text) and the share taken of each label. Labels are few
+    by nature; their totals are read by the driver.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(label, F.coalesce("text", F.lit("")).alias("text"))
     totals = rows.groupBy(label).agg(F.sum(F.octet_length("text") + 1).alias("bytes")).collect()
     keep = F.lit(False)
-    for row in totals:
-        share = min(1.0, max_bytes / row["bytes"])
+    shares = {row[label]: min(1.0, max_bytes / row["bytes"]) for row in totals}
+    for value, share in shares.items():
         place = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30))
-        keep = keep | ((F.col(label) == row[label]) & (place < int(share * (1 << 30))))
-    return rows.where(keep)
+        keep = keep | ((F.col(label) == value) & (place < int(share * (1 << 30))))
+    return rows.where(keep), shares
+
+
+def prior_shift(shares: dict) -> float:
+    """What to add to a log-odds fitted on a sample with these shares of labels 1 and 0, to undo the sampling."""
+    return float(np.log(shares.get(0, 1.0) / shares.get(1, 1.0)))
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from askroute.llm import text as tx
 from askroute.llm.common import read
-from askroute.llm.learning import bounded_sample, fold, logistic_fit, sigmoid
+from askroute.llm.learning import bounded_sample, fold, logistic_fit, prior_shift, sigmoid
 
 #: Text of each label that the fit uses at most.
 TRAINING_BYTES = 8_000_000
@@ -140,8 +140,11 @@ class ToxicityModel:
         return sigmoid(np.column_stack([self.features(texts), np.ones(len(texts))]) @ self.weights)
 
 
-def fit_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | float:
-    """Train on (toxic 0 or 1, lower-case text). With one label only, its value is every document's score."""
+def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityModel | float:
+    """Train on (toxic 0 or 1, lower-case text). With one label only, its value is every document's score.
+
+    ``shift`` is added to the log-odds, to undo an uneven sampling of the labels.
+    """
     texts: list[list[str]] = [[], []]
     for label, value in sample:
         texts[int(label == 1)].append(value)
@@ -155,6 +158,7 @@ def fit_toxicity(sample: list[tuple[int, str]]) -> ToxicityModel | float:
     model.open()
     x = np.concatenate([model.features(pa.array(t[i : i + 200])) for t in texts for i in range(0, len(t), 200)])
     model.weights = logistic_fit(x, np.repeat([0.0, 1.0], [len(t) for t in texts]))
+    model.weights[-1] += shift
     return ToxicityModel(model.ordinary, model.toxic, model.weights)
 
 
@@ -169,7 +173,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_bytes: int = TR
     docs = docs.select("doc_id", F.lower("text").alias("text"))
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).join(known, "doc_id")
-    model = fit_toxicity([(r["toxic"], r["text"]) for r in bounded_sample(labelled, "toxic", training_bytes).collect()])
+    sample, shares = bounded_sample(labelled, "toxic", training_bytes)
+    model = fit_toxicity([(r["toxic"], r["text"]) for r in sample.collect()], prior_shift(shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not isinstance(model, float):
