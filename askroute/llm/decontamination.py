@@ -70,7 +70,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first, last, owner, opens = first[real], last[real], owner[real], opens[real]
     starts, ends = core[first], core[last - 1] + 1
     letters, digits, capitals = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_LETTER, _DIGIT, _UPPER))
-    value = tx.span_hashes(tx.LOWER[data], starts, ends)
+    value = tx.span_hashes(tx.lower_latin(data), starts, ends)
     number = (letters[ends] == letters[starts]) & (digits[ends] > digits[starts])
     measured = _DIGIT[data[starts]] & ~number  # such as 5km
     name = _UPPER[data[starts]] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & ~opens
