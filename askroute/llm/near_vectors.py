@@ -74,9 +74,11 @@ def _forest(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
             yield x, y
 
 
-def vector_links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
+def vector_links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE, component: type = np.float64) -> DataFrame:
     """Links between different vectors, from rows (id, copies, vector) of one dimension.
 
+    ``component`` is the NumPy type that holds their components without loss.
+
     Returns rows (id, links, other): the number of vectors that one comparison of two
     tiles linked to ``id``, copies counted, or (``links`` 0) an ``other`` linked to it.
     The ``other`` rows connect all that is linked but do not list every link, so a
@@ -106,12 +108,14 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -
         return pd.Series(np.searchsorted(cuts, lead.to_numpy(), side="right").astype(np.int32))
 
     def pack(rows: pa.Table) -> pa.Table:
-        """One row per tile; ``last`` is the farthest tile with vectors close enough in the first direction."""
-        x = np.array(rows.column("vector").to_pylist(), dtype=np.float64)
-        last = int(np.searchsorted(cuts, rows.column("lead").to_numpy().max() + reach, side="right"))
+        """One row per tile; ``first`` and ``last`` are the farthest tiles with vectors close enough in the first direction."""
+        x = np.array(rows.column("vector").to_pylist(), dtype=component)
+        lead = rows.column("lead").to_numpy()
+        first, last = np.searchsorted(cuts, [lead.min() - reach, lead.max() + reach], side="right").tolist()
         return pa.table(
             {
                 "tile": pa.array([rows.column("tile")[0].as_py()], pa.int32()),
+                "first": pa.array([first], pa.int32()),
                 "last": pa.array([last], pa.int32()),
                 "ids": pa.array([rows.column("id").to_pylist()], pa.list_(pa.int64())),
                 "copies": pa.array([rows.column("copies").to_pylist()], pa.list_(pa.int64())),
@@ -120,37 +124,36 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -
         )
 
     packed = placed.withColumn("tile", tile_of("lead")).groupBy("tile").applyInArrow(
-        pack, "tile int, last int, ids array<long>, copies array<long>, vectors binary"
+        pack, "tile int, first int, last int, ids array<long>, copies array<long>, vectors binary"
     )
     packed = stored(packed, "vector-tiles")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            x = np.frombuffer(row["vectors"], dtype=np.float64).reshape(len(row["ids"]), -1)
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            return np.array(row["ids"]), np.array(row["copies"]), x, (x @ turn).astype(np.float32)
-
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1).to_pylist()[0]
-                one, two = opened(row["one"]), opened(row["two"])
-                i, j = similar_pairs(one[2], two[2], one[3], two[3], cosine)
-                if row["one"]["tile"] == row["two"]["tile"]:
-                    i, j = i[i < j], j[i < j]
-                counts_one = np.bincount(i, weights=two[1][j], minlength=len(one[0]))
-                counts_two = np.bincount(j, weights=one[1][i], minlength=len(two[0]))
-                ids, counts = np.concatenate([one[0], two[0]]), np.concatenate([counts_one, counts_two]).astype(np.int64)
-                some = counts > 0
-                yield pa.record_batch({"id": pa.array(ids[some]), "links": pa.array(counts[some]), "other": pa.nulls(int(some.sum()), pa.int64())})
-                tree = list(_forest(one[0][i], two[0][j]))
-                if tree:
-                    a, b = zip(*tree)
-                    yield pa.record_batch({"id": pa.array(a, pa.int64()), "links": pa.array([0] * len(a), pa.int64()), "other": pa.array(b, pa.int64())})
-
-    whole = F.struct("tile", "ids", "copies", "vectors")
-    first = packed.select(whole.alias("one"), F.explode(F.sequence("tile", F.greatest("tile", "last"))).alias("with"))
-    pairs = first.join(packed.select(F.col("tile").alias("with"), whole.alias("two")), "with").select("one", "two")
-    return pairs.mapInArrow(compare, "id long, links long, other long")
+    def opened(row: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids = row.column("ids")[0].values.to_numpy()
+        x = np.frombuffer(row.column("vectors")[0].as_py(), dtype=component).reshape(len(ids), -1).astype(np.float64)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        return ids, row.column("copies")[0].values.to_numpy(), x, (x @ turn).astype(np.float32)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        ids, links, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        if left.num_rows and right.num_rows:
+            one, two = opened(left), opened(right)
+            i, j = similar_pairs(one[2], two[2], one[3], two[3], cosine)
+            if left.column("low")[0].as_py() == left.column("high")[0].as_py():
+                i, j = i[i < j], j[i < j]
+            ids = [one[0], two[0]]
+            links = [np.bincount(i, two[1][j], len(one[0])).astype(np.int64), np.bincount(j, one[1][i], len(two[0])).astype(np.int64)]
+            others = list(_forest(one[0][i], two[0][j]))
+        ids, links = np.concatenate(ids), np.concatenate(links)
+        counted = pa.table({"id": ids[links > 0], "links": links[links > 0], "other": pa.nulls(int((links > 0).sum()), pa.int64())})
+        a, b = zip(*others) if others else ((), ())
+        return pa.concat_tables([counted, pa.table({"id": pa.array(a, pa.int64()), "links": np.zeros(len(a), np.int64), "other": pa.array(b, pa.int64())})])
+
+    # Each pair of tiles is one group of two rows, so memory stays that of two tiles.
+    content = ("ids", "copies", "vectors")
+    lower = packed.select(F.col("tile").alias("low"), F.explode(F.sequence("tile", F.greatest("tile", "last"))).alias("high"), *content)
+    upper = packed.select(F.explode(F.sequence(F.least("first", "tile"), "tile")).alias("low"), F.col("tile").alias("high"), *content)
+    return lower.groupBy("low", "high").cogroup(upper.groupBy("low", "high")).applyInArrow(compare, "id long, links long, other long")
 
 
 def near_vector_groups(embeddings: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
@@ -172,9 +175,11 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = COSINE, tile: int
     sets = rows.where("usable").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
     sets = stored(sets, "vector-sets")
 
+    given = embeddings.schema["embedding"].dataType.elementType.typeName()
+    component = np.float32 if given == "float" else np.float64
     links = None
     for dimension in [r[0] for r in sets.select(F.size("vector")).distinct().collect()]:
-        found = vector_links(sets.where(F.size("vector") == dimension).select("id", "copies", "vector"), cosine, tile)
+        found = vector_links(sets.where(F.size("vector") == dimension).select("id", "copies", "vector"), cosine, tile, component)
         links = found if links is None else links.unionAll(found)
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -189,9 +194,9 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = COSINE, tile: int
     edges = links.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))
     edges = edges.unionAll(placed.where("id <> vec_id").select(F.col("vec_id").alias("a"), F.col("id").alias("b")))
     labels = connected_components(edges).withColumnRenamed("id", "vec_id")
-    component = F.coalesce("component", "vec_id")
+    smallest = F.coalesce("component", "vec_id")
     return placed.join(labels, "vec_id", "left").select(
-        "vec_id", "n_links", component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")
+        "vec_id", "n_links", smallest.alias("component_id"), F.coalesce(smallest == F.col("vec_id"), F.lit(True)).alias("kept")
     )
 
 
