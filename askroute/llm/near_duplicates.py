@@ -186,6 +186,15 @@ def near_duplicate_groups(
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less those in the group of a smaller ``doc_id``.
+
+    Repeated rows of one ``doc_id`` stay together.
+    """
+    dropped = near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped_id")).distinct()
+    return docs.join(stored(dropped, "near-duplicates"), F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table at 85 % shared five-word shingles."""
     return near_duplicate_groups(read(spark, folder, "documents"))

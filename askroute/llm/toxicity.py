@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from askroute.llm import text as tx
 from askroute.llm.common import read
@@ -162,35 +163,53 @@ def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityM
     return ToxicityModel(model.ordinary, model.toxic, model.weights)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, training_bytes: int = TRAINING_BYTES) -> DataFrame:
-    """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 if toxic).
-
-    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic``;
-    other columns are ignored. Held-out documents and null labels teach nothing. Whole
-    texts are scored; a null text scores as an empty one. Without labels of both kinds
-    every score is that of the only kind, or 0. No documents give no rows.
-    """
-    docs = docs.select("doc_id", F.lower("text").alias("text"))
+def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).join(known, "doc_id")
-    sample, shares = bounded_sample(labelled, "toxic", training_bytes)
+    lower = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).select("doc_id", F.lower("text").alias("text"))
+    return lower.join(known, "doc_id")
+
+
+def _with_scores(docs: DataFrame, labels: DataFrame, training_bytes: int) -> DataFrame:
+    """The rows of ``docs`` with all their columns and their score as ``_toxicity``."""
+    sample, shares = bounded_sample(_training_rows(docs, labels), "toxic", training_bytes)
     model = fit_toxicity([(r["toxic"], r["text"]) for r in sample.collect()], prior_shift(shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not isinstance(model, float):
             model.open()
         for batch in batches:
-            for part in tx.chunks(batch):
-                texts = part.column("text")
+            for part in tx.chunks(batch, "_lower"):
+                texts = part.column("_lower")
                 values = np.full(len(texts), model) if isinstance(model, float) else model.scores(texts)
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "score": pa.array(values)})
+                yield part.drop_columns(["_lower"]).append_column("_toxicity", pa.array(values))
+
+    rows = docs.withColumn("_lower", F.lower("text"))
+    schema = T.StructType([*docs.schema.fields, T.StructField("_toxicity", T.DoubleType())])
+    return rows.mapInArrow(score, schema)
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text", (fold("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"))
-    return scored.mapInArrow(score, "doc_id long, held_out boolean, score double").withColumn(
-        "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, training_bytes: int = TRAINING_BYTES) -> DataFrame:
+    """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 if toxic).
+
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``toxic``;
+    other columns are ignored. Held-out documents and null labels teach nothing. Whole
+    texts are scored; a null text scores as an empty one. Without labels of both kinds
+    every score is that of the only kind, or 0. No documents give no rows.
+    """
+    scored = _with_scores(docs.select(F.col("doc_id").cast("long"), "text"), labels, training_bytes)
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"),
+        F.col("_toxicity").alias("score"),
+        (F.col("_toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, training_bytes: int = TRAINING_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that aren't predicted to be toxic."""
+    return _with_scores(docs, labels, training_bytes).where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text of ``documents``, learned from ``labels``."""
     return toxicity_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
