@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askroute.session import cut_lineage, fresh_path
@@ -26,6 +28,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of a key filter: 8 MB, however many keys there are.
+FILTER_BITS = 1 << 26
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which the bits of all keys are set, from one column of 64-bit integers."""
+    bit = _filter_bit(F.col(keys.columns[0]))
+    maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
+    for row in maps.where("part is not null").toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return out
+
+
+def _filter_bit(key: Column) -> Column:
+    return key.bitwiseXOR(F.shiftrightunsigned(key, 31)).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+
+
+def may_hold(bits: np.ndarray, key: str) -> Column:
+    """False only for rows whose key wasn't among those of the filter. Sparing a shuffle the other rows is its whole use."""
+
+    @F.pandas_udf("boolean")
+    def found(place: pd.Series) -> pd.Series:
+        at = place.fillna(0).to_numpy().astype(np.int64) - 1  # bucket 1 holds the places 1 to 32768
+        return pd.Series((bits[at // 32768 + 1, at % 32768 // 8] >> (at % 8)) & 1 == 1)
+
+    return found(_filter_bit(F.col(key)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of the undirected edges (a, b) with the smallest vertex it can reach.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askroute.llm import text as tx
-from askroute.llm.common import connected_components, read, stored
+from askroute.llm.common import connected_components, key_filter, may_hold, read, stored
 
 SHINGLE_WORDS = 5
 #: Documents are linked when 100 * shared shingles >= this * all shingles of the two.
@@ -164,8 +164,9 @@ def near_duplicate_groups(
     weights = rows_.groupBy("id").agg(F.sum("n").alias("weight"))
     members = stored(rows_.select("id", "bucket").join(weights, "id"), "near-duplicate-members")
 
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(_shingles_of(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), words), "near-duplicate-sets")
+    # Texts are hashed again only where a bucket has company, and never shuffled.
+    asked = docs.select(F.col("doc_id").cast("long"), "text").where(may_hold(key_filter(members.select("id")), "doc_id"))
+    sets = stored(_shingles_of(asked, words), "near-duplicate-sets")
     links = None
     while True:
         new = stored(_confirmed(_star_edges(members), sets, percent), "near-duplicate-links")

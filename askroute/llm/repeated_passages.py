@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askroute.llm import text as tx
-from askroute.llm.common import read, stored
+from askroute.llm.common import key_filter, may_hold, read, stored
 from askroute.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 35
@@ -177,7 +177,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     open_ = stored(distinct.join(kinds, "anchor"), "passage-kinds")
     shards = max(1, math.ceil(open_.count() / SHARD_PIECES))
     asked = open_.select("at.*", "content", F.pmod("anchor", F.lit(shards)).alias("shard"), (F.col("kinds") > BUSY_PIECES).alias("busy"))
-    opened = stored(_opened(docs, asked, window), "passage-words")
+    # The filters keep texts with nothing to compare or remove out of the shuffles.
+    opened = stored(_opened(docs.where(may_hold(key_filter(asked.select("mark")), "mark")), asked, window), "passage-words")
     indexed = opened.where("words is not null").select("content", "shard", "words").groupBy("shard").applyInArrow(_search(window), "content long, low int, high int")
     busy = opened.where("window is not null").select("content", "offset", "window")
     often = busy.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -199,6 +200,8 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     """
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("mark"))
     spans = repeated_spans(marked.select("mark", "text"), window).groupBy("mark").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = stored(spans, "passage-spans")
+    touched = marked.withColumn("touched", may_hold(key_filter(spans.select("mark")), "mark"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +230,9 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
                     }
                 )
 
-    return marked.join(spans, "mark", "left").select("doc_id", "text", "spans").mapInArrow(
+    cut = touched.where("touched").join(spans, "mark", "left").select("doc_id", "text", "spans")
+    whole = touched.where("not touched").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return cut.unionAll(whole).mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
