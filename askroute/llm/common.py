@@ -57,6 +57,19 @@ def may_hold(bits: np.ndarray, key: str) -> Column:
     return found(_filter_bit(F.col(key)))
 
 
+def rows_with_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one column of ``keys``, and a few others, by DataFrame operations alone.
+
+    The bit map is a table of at most 2,049 rows with 4 KB each, so it can be broadcast for any number of keys.
+    """
+    wanted, bit = _filter_bit(F.col(keys.columns[0])), _filter_bit(F.col(key))
+    maps = keys.groupBy(F.bitmap_bucket_number(wanted).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(wanted)).alias("_bits"))
+    placed = df.withColumn("_part", F.bitmap_bucket_number(bit)).withColumn("_at", F.bitmap_bit_position(bit).cast("int"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, _at div 8 + 1, 1)")), 16, 10).cast("int")
+    found = placed.join(F.broadcast(stored(maps, "key-filter")), "_part").where(F.getbit(byte, F.pmod("_at", F.lit(8))) == 1)
+    return found.select(*df.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of the undirected edges (a, b) with the smallest vertex it can reach.
 
