@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askroute.llm.common import key_filter, may_hold, stored
+
 
 def fold(key: str, folds: int) -> Column:
     """A stable fold from 0 to ``folds`` - 1: the CRC-32 of the id as text. A null id is in fold 0."""
@@ -28,6 +30,23 @@ def bounded_sample(labelled: DataFrame, label: str, max_bytes: int) -> tuple[Dat
     return rows.where(keep), shares
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_bytes: int) -> tuple[DataFrame, dict]:
+    """As ``bounded_sample``, for labels in a table of their own: (doc_id, ``label``), one row per id.
+
+    Which rows to take is settled on ids and text sizes, so only the sample's texts leave the scan.
+    """
+    sizes = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes")).join(labels, "doc_id")
+    sizes = stored(sizes, "labelled-sizes")
+    totals = sizes.groupBy(label).agg(F.sum("bytes").alias("bytes")).collect()
+    shares = {row[label]: min(1.0, max_bytes / row["bytes"]) for row in totals}
+    keep = F.lit(False)
+    for value, share in shares.items():
+        keep = keep | ((F.col(label) == value) & (F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
+    picked = stored(sizes.where(keep).select(F.col("doc_id").cast("long").alias("_id"), label).distinct(), "labelled-ids")
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.where(may_hold(key_filter(picked.select("_id")), "_id")).join(picked, "_id").select(label, "text"), shares
+
+
 def prior_shift(shares: dict) -> float:
     """What to add to a log-odds fitted on a sample with these shares of labels 1 and 0, to undo the sampling."""
     return float(np.log(shares.get(0, 1.0) / shares.get(1, 1.0)))

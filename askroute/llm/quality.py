@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from askroute.llm import text as tx
 from askroute.llm.common import read
-from askroute.llm.learning import bounded_sample, fold, prior_shift, sigmoid
+from askroute.llm.learning import fold, labelled_sample, prior_shift, sigmoid
 
 #: Text of each label that the fit uses at most.
 TRAINING_BYTES = 5_000_000
@@ -166,8 +166,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_bytes: int = TRA
     every score is that of the only kind, or 0. No documents give no rows.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = docs.select("doc_id", "text").where(fold("doc_id", HELD_OUT_FOLDS) != 0).join(known, "doc_id")
-    sample, shares = bounded_sample(labelled, "quality", training_bytes)
+    taught = docs.select("doc_id", "text").where(fold("doc_id", HELD_OUT_FOLDS) != 0)
+    sample, shares = labelled_sample(taught, known, "quality", training_bytes)
     model = fit_quality([(r["quality"], r["text"]) for r in sample.collect()], prior_shift(shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from askroute.llm import text as tx
 from askroute.llm.common import read
-from askroute.llm.learning import bounded_sample, fold, logistic_fit, prior_shift, sigmoid
+from askroute.llm.learning import fold, labelled_sample, logistic_fit, prior_shift, sigmoid
 
 #: Text of each label that the fit uses at most.
 TRAINING_BYTES = 8_000_000
@@ -43,8 +43,9 @@ REMEMBERED_WORDS = 1_000_000
 _FRAME = bytes(range(1, 9)) + bytes(range(14, 31))
 
 
-def _padded(words: Iterable[bytes]) -> list[bytes]:
-    return [b" " + w + b" " for w in words]
+def _padded(words: Iterable[bytes], known: dict[bytes, bytes]) -> list[bytes]:
+    """Words with a space on either side; equal ones are one object."""
+    return [known.setdefault(w, b" " + w + b" ") for w in words]
 
 
 def _pieces(word: bytes) -> Iterator[tuple[int, int]]:
@@ -55,23 +56,22 @@ def _pieces(word: bytes) -> Iterator[tuple[int, int]]:
 
 def _typical_pieces(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> set[bytes]:
     """Pieces of words that toxic documents have much more often. Copies of one document count as one context."""
-    counts: list[Counter] = [Counter(), Counter()]
-    contexts: dict[bytes, set[bytes]] = defaultdict(set)
-    for kind, docs in enumerate((toxic, ordinary)):
-        for words in docs:
-            seen = set()
-            for before, word in {(b, w) for b, w in zip([b"", *words], words)} if kind == 0 else {(b"", w) for w in words}:
-                for i, j in _pieces(word):
-                    seen.add(word[i:j])
-                    if kind == 0:
-                        contexts[word[i:j]].add(before)
-            counts[kind].update(seen)
+
+    def of(words: list[bytes]) -> set[bytes]:
+        return {word[i:j] for word in set(words) for i, j in _pieces(word)}
+
     least = max(4, PIECE_SHARE * len(toxic))
-    return {
-        p
-        for p, n in counts[0].items()
-        if min(n, len(contexts[p])) >= least and n / len(toxic) > PIECE_CONTRAST * (counts[1][p] + 1) / len(ordinary)
-    }
+    counts = Counter(p for words in toxic for p in of(words))
+    counts = {p: n for p, n in counts.items() if n >= least}
+    usual = Counter(p for words in ordinary for p in of(words) if p in counts)
+    counts = {p: n for p, n in counts.items() if n / len(toxic) > PIECE_CONTRAST * (usual[p] + 1) / len(ordinary)}
+    contexts: dict[bytes, set[bytes]] = defaultdict(set)
+    for words in toxic:
+        for before, word in zip([b"", *words], words):
+            for i, j in _pieces(word):
+                if word[i:j] in counts:
+                    contexts[word[i:j]].add(before)
+    return {p for p in counts if len(contexts[p]) >= least}
 
 
 def _typical_spans(word: bytes, typical: set[bytes]) -> list[bytes]:
@@ -151,7 +151,9 @@ def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityM
         texts[int(label == 1)].append(value)
     if not texts[0] or not texts[1]:
         return 1.0 if texts[1] else 0.0
-    ordinary, toxic = ([_padded(t.encode().split()) for t in group] for group in texts)
+    known: dict[bytes, bytes] = {}
+    ordinary, toxic = ([_padded(t.encode().split(), known) for t in group] for group in texts)
+    del known
     typical = _typical_pieces(toxic, ordinary)
     marked = [span + b"\0" for words in toxic for word in words for span in _typical_spans(word, typical)]
     plain = [w for words in ordinary for w in words if not any(w[i:j] in typical for i, j in _pieces(w))]
@@ -163,15 +165,11 @@ def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityM
     return ToxicityModel(model.ordinary, model.toxic, model.weights)
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lower = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).select("doc_id", F.lower("text").alias("text"))
-    return lower.join(known, "doc_id")
-
-
 def _with_scores(docs: DataFrame, labels: DataFrame, training_bytes: int) -> DataFrame:
     """The rows of ``docs`` with all their columns and their score as ``_toxicity``."""
-    sample, shares = bounded_sample(_training_rows(docs, labels), "toxic", training_bytes)
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    taught = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).select("doc_id", F.lower("text").alias("text"))
+    sample, shares = labelled_sample(taught, known, "toxic", training_bytes)
     model = fit_toxicity([(r["toxic"], r["text"]) for r in sample.collect()], prior_shift(shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
