@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An id is 32 lower-case hexadecimal characters.
-HEX_ID_PATTERN = "^[0-9a-f]{32}$"
+# An id is 32 lower-case hexadecimal characters and nothing else, not even a line end.
+HEX_ID_PATTERN = r"^[0-9a-f]{32}\z"
 
 
 def hex_id_ok(c: Column) -> Column:

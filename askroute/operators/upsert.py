@@ -12,20 +12,14 @@ from pyspark.sql import functions as F
 
 from askroute.operators.profiles import PROFILE_LISTS, QUESTION_ATTRS
 from askroute.sources import intake
+from askroute.sources.tables import read_if_written
 
 INVITATION_KEYS = ["drop_id", "line_no"]
-# Up to this many drop ids are listed in a filter the Parquet scan pushes down;
-# beyond it the stored table is semi-joined with the drops instead.
-MAX_LISTED_DROPS = 10_000
 
 
-def rows_of_drops(stored: DataFrame, new_rows: DataFrame, max_listed: int = MAX_LISTED_DROPS) -> DataFrame:
+def rows_of_drops(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The rows of ``stored`` whose drop_id occurs in ``new_rows``."""
-    drops = new_rows.select("drop_id").distinct()
-    listed = [r["drop_id"] for r in drops.limit(max_listed + 1).collect()]
-    if len(listed) <= max_listed:
-        return stored.where(F.col("drop_id").isin(listed))
-    return stored.join(drops, "drop_id", "left_semi")
+    return stored.join(new_rows.select("drop_id").distinct(), "drop_id", "left_semi")
 
 
 def upsert_expert_profiles(experts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -45,8 +39,7 @@ def upsert_question_posts(questions: DataFrame, updates: DataFrame) -> DataFrame
 def new_invitation_lines(accepted: DataFrame, already: DataFrame | None) -> DataFrame:
     """Accepted invitation lines whose (drop_id, line_no) is not yet appended.
 
-    Only the drops present in ``accepted`` are read from ``already`` (a filter the
-    Parquet scan pushes down), so the check costs the size of the new drops.
+    Rows of other drops are dropped from ``already`` before lines are compared.
     """
     if already is None:
         return accepted
@@ -59,8 +52,11 @@ def append_invitation_lines(
 ) -> int:
     """Append accepted lines (with their drop_id, line_no) to ``target``; a rerun adds nothing.
 
+    ``already`` names the lines appended before, by default those in ``target``.
     Returns the number of rows appended.
     """
+    if already is None:
+        already = read_if_written(accepted.sparkSession, target)
     new = new_invitation_lines(accepted.select(*INVITATION_KEYS, "q_id", "u_id", "label"), already)
     new = new.persist()
     n = new.count()

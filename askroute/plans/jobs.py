@@ -546,33 +546,34 @@ def append_invitation_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streaming
 
-INTAKE_FILE = "intake_lines.parquet"
-
-
 def incremental_intake_load(spark: SparkSession, folder: str) -> DataFrame:
+    source, glob = tables.stream_source(spark, folder, tables.INTAKE)
     return intake_stream.incremental_intake_load(
-        spark, folder, fresh_path(spark, "intake_stream"), fresh_path(spark, "intake_stream_progress"), glob=INTAKE_FILE
+        spark, source, fresh_path(spark, "intake_stream"), fresh_path(spark, "intake_stream_progress"), glob=glob
     )
 
 
 def stream_user_answer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    source, glob = tables.stream_source(spark, folder, tables.INTAKE)
     return intake_stream.stream_answer_stats(
-        spark, _history(spark, folder), folder, "u_id",
-        fresh_path(spark, "user_stats_stream"), fresh_path(spark, "user_stats_progress"), glob=INTAKE_FILE,
+        spark, _history(spark, folder), source, "u_id",
+        fresh_path(spark, "user_stats_stream"), fresh_path(spark, "user_stats_progress"), glob=glob,
     )
 
 
 def stream_question_answer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    source, glob = tables.stream_source(spark, folder, tables.INTAKE)
     return intake_stream.stream_answer_stats(
-        spark, _history(spark, folder), folder, "q_id",
-        fresh_path(spark, "question_stats_stream"), fresh_path(spark, "question_stats_progress"), glob=INTAKE_FILE,
+        spark, _history(spark, folder), source, "q_id",
+        fresh_path(spark, "question_stats_stream"), fresh_path(spark, "question_stats_progress"), glob=glob,
     )
 
 
 def stream_profile_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    source, glob = tables.stream_source(spark, folder, tables.INTAKE)
     return intake_stream.stream_profile_upserts(
-        spark, tables.experts(spark, folder), folder,
-        fresh_path(spark, "profile_stream"), fresh_path(spark, "profile_stream_progress"), glob=INTAKE_FILE,
+        spark, tables.experts(spark, folder), source,
+        fresh_path(spark, "profile_stream"), fresh_path(spark, "profile_stream_progress"), glob=glob,
     )
 
 

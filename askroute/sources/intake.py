@@ -86,7 +86,7 @@ def _tokens(c: Column) -> Column:
 
 
 def _counter(c: Column) -> Column:
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def _accepted(classified: DataFrame, *kinds: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 EXPERTS = "expert_profiles"
@@ -16,6 +17,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds the table's files, as (folder, file name filter).
+
+    A stream reads folders only: a table stored as a folder of parts is one, and a
+    single file is picked out of the folder that holds it.
+    """
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    return (table, None) if status.isDirectory() else (folder, f"{name}.parquet")
+
+
 def experts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPERTS)
 

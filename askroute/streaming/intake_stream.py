@@ -9,15 +9,14 @@ streaming jobs share one reader:
   batches are skipped, so every (drop_id, line_no) lands once across restarts
   and redeliveries. Progress lives in the checkpoint folder.
 * ``stream_answer_stats``: per-expert or per-question invitation and answer
-  counts of the accepted invitation lines, kept in Spark's state store and
-  emitted in update mode; the final statistics add them to the history.
+  counts of the accepted invitation lines of each batch, with the same register
+  of lines; the final statistics add all batches to the history.
 * ``stream_profile_upserts``: per expert, the line of the highest
   (drop_id, line_no) seen so far (``max_by`` in the state store), so a late
   older line never overwrites a newer one.
 
-Redelivered copies are exact repeats (same drop_id, line_no and received_at);
-the stateful streams drop them with a watermark on ``received_at``, which
-bounds the deduplication state to the watermark delay.
+Lines are told apart by (drop_id, line_no) in the register, not by a watermark,
+so a redelivered line counts once and a line that comes weeks late still counts.
 """
 
 from __future__ import annotations
@@ -25,11 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from askroute.functions.columns import rate_weighted
 from askroute.operators.upsert import rows_of_drops, upsert_expert_profiles
 from askroute.sources import intake
+from askroute.sources.tables import read_if_written
 
 INTAKE_SCHEMA = T.StructType(
     [
@@ -40,7 +39,6 @@ INTAKE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-DEDUP_DELAY = "7 days"
 
 
 def read_intake_stream(
@@ -62,12 +60,14 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before anything was written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, register_path: str) -> DataFrame:
+    """Distinct lines of a batch that no earlier batch has registered, however late they come."""
+    lines = intake.distinct_lines(batch)
+    register = read_if_written(spark, register_path)
+    if register is None:
+        return lines
+    seen = rows_of_drops(register.where(F.col("batch") < batch_id), lines).select("drop_id", "line_no")
+    return lines.join(seen, ["drop_id", "line_no"], "left_anti")
 
 
 # ----------------------------------------------------------- intake loading
@@ -78,11 +78,7 @@ OUTPUT_TABLES = ("lines", "users", "questions", "invitations", "candidates", "qu
 def _batch_writer(out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = intake.distinct_lines(batch)
-        register = _read_if_written(spark, f"{out_dir}/lines")
-        if register is not None:
-            seen = rows_of_drops(register.where(F.col("batch") < batch_id), lines).select("drop_id", "line_no")
-            lines = lines.join(seen, ["drop_id", "line_no"], "left_anti")
+        lines = _new_lines(spark, batch, batch_id, f"{out_dir}/lines")
         classified = intake.classify_lines(lines, dedupe=False).persist()
         outputs = {
             "lines": classified.select("drop_id", "line_no", "file_kind", "is_header", "accepted"),
@@ -133,13 +129,20 @@ def latest_users(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------- streaming stats
 
 
-def _accepted_invitations(stream: DataFrame) -> DataFrame:
-    lines = (
-        stream.where(F.col("file_kind") == intake.INVITED)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicates(["drop_id", "line_no", "received_at"])
-    )
-    return intake.load_invitations(intake.classify_lines(lines, dedupe=False))
+def _count_writer(out_dir: str, key: str):
+    """Register the new invitation lines of a batch and count the accepted ones per ``key``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        invited = batch.where(F.col("file_kind") == intake.INVITED)
+        lines = _new_lines(batch.sparkSession, invited, batch_id, f"{out_dir}/lines").persist()
+        counts = intake.load_invitations(intake.classify_lines(lines, dedupe=False)).groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("a")
+        )
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
+        lines.select("drop_id", "line_no").write.mode("overwrite").parquet(f"{out_dir}/lines/batch={batch_id}")
+        lines.unpersist()
+
+    return process
 
 
 def _state_writer(out_dir: str):
@@ -167,22 +170,16 @@ def stream_answer_stats(
 ) -> DataFrame:
     """Keep counts of streamed invitation lines per ``key`` up to date; return history + stream statistics."""
     stream = read_intake_stream(spark, source, glob, max_files_per_trigger)
-    counts = _accepted_invitations(stream).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("a")
-    )
-    _run(counts.writeStream.outputMode("update").foreachBatch(_state_writer(out_dir)), checkpoint)
+    _run(stream.writeStream.foreachBatch(_count_writer(out_dir, key)), checkpoint)
     return combined_answer_stats(spark, history, out_dir, key)
 
 
 def combined_answer_stats(spark: SparkSession, history: DataFrame, out_dir: str, key: str) -> DataFrame:
-    """History counts plus the latest streamed counts per key, as answer statistics."""
+    """History counts plus the streamed counts of all batches per key, as answer statistics."""
     base = history.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("a"))
-    updates = _read_if_written(spark, out_dir)
-    if updates is not None:
-        latest = updates.groupBy(key).agg(F.max_by(F.struct("n", "a"), F.col("batch")).alias("s")).select(
-            key, F.col("s.n").alias("n"), F.col("s.a").alias("a")
-        )
-        base = base.unionByName(latest).groupBy(key).agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
+    counts = read_if_written(spark, f"{out_dir}/counts")
+    if counts is not None:
+        base = base.unionByName(counts.drop("batch")).groupBy(key).agg(F.sum("n").alias("n"), F.sum("a").alias("a"))
     rows, answered, rate, weighted = STAT_NAMES[key]
     r, w = rate_weighted(F.col("a"), F.col("n"))
     return base.select(
@@ -217,7 +214,7 @@ def stream_profile_upserts(
 
 
 def merged_profiles(spark: SparkSession, experts: DataFrame, out_dir: str) -> DataFrame:
-    versions = _read_if_written(spark, out_dir)
+    versions = read_if_written(spark, out_dir)
     if versions is None:
         return upsert_expert_profiles(experts, experts.limit(0))
     cols = ["u_labels", "u_profile_words", "u_profile_chars"]

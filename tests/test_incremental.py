@@ -108,3 +108,40 @@ def test_rows_of_drops_lists_or_joins_alike(spark):
     joined = sorted(upsert.rows_of_drops(stored, new_rows, max_listed=1).collect())
     assert listed == joined
     assert [r["v"] for r in listed] == ["a", "b", "d"]
+
+
+@pytest.mark.parametrize("name", ["stream_profile_upserts", "stream_user_answer_stats", "stream_question_answer_stats", "incremental_intake_load"])
+def test_streams_read_a_table_stored_as_a_folder_of_parts(spark, name):
+    folder = tempfile.mkdtemp(prefix="askroute-parts-")
+    for table in (tables.EXPERTS, tables.HISTORY, tables.INTAKE):
+        tables.read_table(spark, data_dir("sf0.001"), table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), duck("sf0.001"), sql)
+
+
+def test_a_line_that_comes_weeks_late_counts_once(spark):
+    # Made-up lines: two experts are invited, the second line arrives 19 days before the first.
+    root = tempfile.mkdtemp(prefix="askroute-late-")
+    q, u = "a" * 32, "b" * 32
+    history = spark.createDataFrame([(q, u, 0)], "q_id string, u_id string, label int")
+    for day, drop in ((25, 1), (6, 2), (6, 2)):
+        row = (drop, intake.INVITED, 1, dt.datetime(2026, 3, day), f"{q} {u} 1")
+        spark.createDataFrame([row], intake_stream.INTAKE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stats = intake_stream.stream_answer_stats(spark, history, f"{root}/landing", "u_id", f"{root}/out", f"{root}/progress")
+    assert [(r["invited_count"], r["answers_count"]) for r in stats.collect()] == [(3, 2)]
+
+
+def test_appending_the_same_lines_again_adds_nothing(spark):
+    target = tempfile.mkdtemp(prefix="askroute-append-") + "/invitations"
+    lines = spark.createDataFrame([(1, 1, "q", "u", 1), (1, 2, "q", "v", 0)], "drop_id long, line_no int, q_id string, u_id string, label int")
+    assert upsert.append_invitation_lines(lines, target) == 2
+    assert upsert.append_invitation_lines(lines, target) == 0
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_an_id_followed_by_a_line_end_is_refused(spark):
+    from askroute.functions.columns import hex_id_ok
+
+    ids = [("a" * 32, True), ("a" * 32 + "\r", False), ("a" * 32 + "\u0085", False), ("a" * 32 + "\n", False), ("a" * 33, False), (None, False)]
+    rows = spark.createDataFrame(ids, "id string, good boolean")
+    assert all(r["good"] == r["got"] for r in rows.select("good", hex_id_ok(F.col("id")).alias("got")).collect())
