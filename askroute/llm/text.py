@@ -9,7 +9,6 @@ and different ones collide with a chance of about 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +36,19 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 #: Texts are handled together up to this many bytes; a longer text is handled alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
-@lru_cache(maxsize=2)
-def _cached_powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return _cached_powers(base, 1 << max(12, int(n).bit_length()))[:n]
+    """The first ``n`` powers of ``base``; the longest run so far is kept."""
+    if len(_POWERS.get(base, ())) < n:
+        steps = np.full(n, base, dtype=np.uint64)
+        steps[:1] = 1
+        _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+    return _POWERS[base][:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ PIECE_BYTES = (6, 7)
 PIECE_SHARE = 0.015
 PIECE_CONTRAST = 6
 #: Words whose two lengths a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 _FRAME = bytes(range(1, 9)) + bytes(range(14, 31))
 
