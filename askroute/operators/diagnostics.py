@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askroute.operators.joins import keys_by_frequency, salted_join
+from askroute.operators.joins import salted_join
 from askroute.operators.profiles import PROFILE_LISTS, unique_profiles
+from askroute.operators.ranking import rank_within_groups
 
 COLD_START_REPORT_SQL = """
 with cold as (
@@ -54,9 +55,10 @@ def cold_start_users(requests: DataFrame, inv: DataFrame) -> DataFrame:
 
 
 def cold_start_pair_count(requests: DataFrame, inv: DataFrame) -> DataFrame:
-    """Request rows (repeats counted) whose expert has no history."""
-    known = inv.select("u_id").distinct()
-    return requests.join(known, "u_id", "left_anti").agg(F.count(F.lit(1)).alias("cold_rows"))
+    """Request rows (repeats counted) whose expert has no history; requests are counted per expert first."""
+    per_user = requests.groupBy("u_id").agg(F.count(F.lit(1)).alias("_rows"))
+    cold = per_user.join(inv.select("u_id").distinct(), "u_id", "left_anti")
+    return cold.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("cold_rows"))
 
 
 def cold_start_report(requests: DataFrame, inv: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def approx_cold_start_user_count(requests: DataFrame, inv: DataFrame, rsd: float
     sketches merged across tasks, never an exact distinct set.
     """
     known = inv.select("u_id").distinct().withColumn("_known", F.lit(True))
-    flagged = requests.select("u_id").join(known, "u_id", "left")
+    flagged = salted_join(requests.select("u_id", "q_id"), known, "u_id", "left", spread_by=["q_id"])
     return flagged.agg(
         F.approx_count_distinct(F.when(F.col("_known").isNull(), F.col("u_id")), rsd).alias("cold_users_estimate"),
         F.approx_count_distinct("u_id", rsd).alias("candidate_users_estimate"),
@@ -139,16 +141,31 @@ def search_pairs(
 
 
 def browse_sorted(inv: DataFrame, questions: DataFrame, limit: int = 200) -> DataFrame:
-    """The first rows of the history by u_id, q_id, label (NULL last), with the question's tag and pos."""
-    rows = inv.select("u_id", "q_id", "label")
-    tagged = salted_join(rows, questions.select("q_id", "q_label"), "q_id", "left", hot=keys_by_frequency(rows, "q_id"), spread_by=["u_id"])
-    order = [F.asc("u_id"), F.asc("q_id"), F.asc_nulls_last("label"), F.asc_nulls_last("q_label")]
-    top = tagged.orderBy(*order).limit(limit)
+    """The first rows of the history by u_id, q_id, label (NULL last), with the question's tag and pos.
+
+    Only the first rows are joined to their tags.
+    """
+    order = [F.asc("u_id"), F.asc("q_id"), F.asc_nulls_last("label")]
+    first = inv.select("u_id", "q_id", "label").orderBy(*order).limit(limit)
+    order.append(F.asc_nulls_last("q_label"))
+    top = first.join(questions.select("q_id", "q_label"), "q_id", "left").orderBy(*order).limit(limit)
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order))).select(
         "pos", "u_id", "q_id", "label", "q_label"
     )
 
 
+def browse_by_question(inv: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every history row with its question's tag, numbered by q_id, u_id and label (NULL last).
+
+    Rows are numbered per sorted partition, so no task holds the whole order.
+    """
+    rows = inv.select("q_id", "u_id", "label")
+    tagged = salted_join(rows, questions.select("q_id", "q_label"), "q_id", "left", spread_by=["u_id"])
+    order = [F.asc("q_id"), F.asc("u_id"), F.asc_nulls_last("label")]
+    numbered = rank_within_groups(tagged.withColumn("_all", F.lit(0)), "_all", order, pos_type="bigint")
+    return numbered.select("pos", "q_id", "u_id", "label", "q_label")
+
+
 def validate_keys(df: DataFrame, key: str, table_name: str, cols: Sequence[str]) -> DataFrame:
     """Ids on more than one row, with their row count and number of distinct versions."""
     row = F.struct(*[F.col(c) for c in cols])
@@ -196,3 +213,8 @@ select cast(row_number() over (order by h.u_id, h.q_id, h.label nulls last, q.q_
 from invite_history h left join question_posts q on q.q_id = h.q_id
 order by pos limit 200
 """
+
+BROWSE_BY_QUESTION_SQL = """
+select row_number() over (order by h.q_id, h.u_id, h.label nulls last) as pos, h.q_id, h.u_id, h.label, q.q_label
+from invite_history h left join question_posts q on q.q_id = h.q_id
+"""

@@ -1,13 +1,15 @@
-"""Joins of a large fact table to a per-key table when a few keys are very hot.
+"""Joins of a large fact table to a per-key table when some keys are very hot.
 
 One trending question or one very active expert can own a large share of all
 invitations. A plain shuffle join sends every row of such a key to one task.
-``salted_join`` finds the most frequent keys (a bounded table of at most
-``max_keys`` rows, so it is safe to broadcast), spreads the fact rows of those
-keys over ``buckets`` salt values chosen by a hash of other columns
-(deterministic, so a retried task sends each row to the same place), and
-replicates only the matching per-key rows once per salt. Every row is joined;
-nothing is sampled away. Rows of ordinary keys keep salt 0 and join as usual.
+``salted_join`` takes as many of the largest keys as there are partitions (every
+key with more rows than a partition's even share is among them, and the list is
+safe to broadcast),
+spreads the fact rows of those keys over ``buckets`` salt values chosen by a
+hash of other columns (deterministic, so a retried task sends each row to the
+same place), and replicates only the matching per-key rows once per salt. Every
+row is joined; nothing is sampled away. Rows of ordinary keys keep salt 0 and
+join as usual.
 
 Catalyst still broadcasts the per-key side when its size estimate is under
 ``spark.sql.autoBroadcastJoinThreshold`` (and AQE does so at runtime from real
@@ -23,19 +25,18 @@ from pyspark.sql import functions as F
 
 from askroute.session import shuffle_partitions
 
-DEFAULT_MAX_HOT_KEYS = 32
 _HOT = "_hot_key"
 _SALT = "_salt"
 
 
-def frequent_keys(counts: DataFrame, key: str, count_col: str, max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The ``max_keys`` keys with the largest counts: at most ``max_keys`` rows."""
-    return counts.orderBy(F.desc(count_col), F.asc(key)).limit(max_keys).select(key)
+def frequent_keys(counts: DataFrame, key: str, count_col: str) -> DataFrame:
+    """As many of the largest keys as there are shuffle partitions: every key above an even share is among them."""
+    return counts.orderBy(F.desc(count_col), F.asc(key)).limit(shuffle_partitions(counts.sparkSession)).select(key)
 
 
-def keys_by_frequency(df: DataFrame, key: str, max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Count rows per key (partial aggregation before the shuffle) and keep the most frequent."""
-    return frequent_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, "_n", max_keys)
+def keys_by_frequency(df: DataFrame, key: str) -> DataFrame:
+    """The frequent keys of ``df``, from one count per key (partial aggregation before the shuffle)."""
+    return frequent_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, "_n")
 
 
 def salted_join(
@@ -49,7 +50,7 @@ def salted_join(
 ) -> DataFrame:
     """Join ``fact`` to ``per_key`` (unique on ``key``) with hot keys spread over salt buckets.
 
-    ``hot`` is a bounded table of keys to spread (default: the most frequent keys of
+    ``hot`` is a bounded table of keys to spread (default: the frequent keys of
     ``fact``). ``spread_by`` names fact columns whose hash picks the bucket.
     """
     if how not in ("left", "inner"):

@@ -100,8 +100,7 @@ def knn_scores(train: DataFrame, candidates: DataFrame, cols: Sequence[str], k:
     scores = knn_vector_scores(train, candidates, cols, k)
     cands = candidates.select(*keys, F.struct(*cols).alias("_vec"))
     vec_scores = scores.select(F.struct(*cols).alias("_vec"), "knn_score")
-    hot = cands.groupBy("_vec").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n")).limit(32).select("_vec")
-    return salted_join(cands, vec_scores, "_vec", "left", hot=hot, spread_by=list(keys)).select(*keys, "knn_score")
+    return salted_join(cands, vec_scores, "_vec", "left", spread_by=list(keys)).select(*keys, "knn_score")
 
 
 # Reference SQL (DuckDB): brute force over all (candidate vector, training vector)

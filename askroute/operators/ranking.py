@@ -59,6 +59,7 @@ def rank_within_groups(
     order: Sequence[Column],
     pos_col: str = "pos",
     partitions: int | None = None,
+    pos_type: str = "int",
 ) -> DataFrame:
     """Add ``pos`` = 1, 2, ... within each group under ``order``, which must be a total order."""
     spark = df.sparkSession
@@ -77,7 +78,7 @@ def rank_within_groups(
         .select(_PART, group, "_offset")
     )
     out = local.join(F.broadcast(offsets), [_PART, group], "left")
-    return out.withColumn(pos_col, (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")).drop(
+    return out.withColumn(pos_col, (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast(pos_type)).drop(
         _PART, _LOCAL, "_offset"
     )
 

@@ -7,7 +7,7 @@ one partial row per task, not a hot task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askroute.functions.columns import ln_positive, rate_weighted, saturate, sigmoid
@@ -109,7 +109,12 @@ def log_popularity(questions: DataFrame) -> DataFrame:
     )
 
 
-def question_hot_score(questions: DataFrame) -> DataFrame:
+def hot_score_column() -> Column:
     """Sum of x / (1 + x) over the three counters; NULL and zero counters add 0."""
     parts = [F.when(F.col(c) > 0, saturate(F.col(c))).otherwise(F.lit(0.0)) for c in ("q_thumbs", "q_answers", "q_g_answers")]
-    return questions.select("q_id", (parts[0] + parts[1] + parts[2]).alias("hot_score"))
+    return parts[0] + parts[1] + parts[2]
+
+
+def question_hot_score(questions: DataFrame) -> DataFrame:
+    """The hot score of every question."""
+    return questions.select("q_id", hot_score_column().alias("hot_score"))

@@ -7,13 +7,15 @@ history joined to each question's tag, aggregated before any join back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askroute.functions.columns import drop_empty_tokens, saturate, sigmoid
 from askroute.operators.joins import frequent_keys, keys_by_frequency, salted_join
-from askroute.operators.profiles import UNIQUE_PROFILES_CTE, enrich_candidates, unique_profiles
-from askroute.operators.stats import question_answer_stats, question_ease_score, user_activity_score
+from askroute.operators.profiles import UNIQUE_PROFILES_CTE, enrich_candidates, enrich_invitations, unique_profiles
+from askroute.operators.stats import hot_score_column, question_answer_stats, question_ease_score, user_activity_score
 
 ANSWERS_BY_TAGGED_USERS_SQL = """
 with prof as (
@@ -121,22 +123,29 @@ def user_top_tags(inv: DataFrame, questions: DataFrame, top_rate: float = 0.5, a
     return ranked.where(F.col("_rn") <= F.floor(F.col("_d") * F.lit(top_rate))).select("u_id", "q_label", "n")
 
 
+def _join_expert_tags(rows: DataFrame, per_tag: DataFrame) -> DataFrame:
+    """Left join to a table of one row per (u_id, q_label), with an expert's busy tags spread over tasks."""
+    pair = F.struct("u_id", "q_label")
+    side = per_tag.withColumn("_expert_tag", pair).drop("u_id", "q_label")
+    return salted_join(rows.withColumn("_expert_tag", pair), side, "_expert_tag", "left", spread_by=["q_id"]).drop("_expert_tag")
+
+
 def history_tag_affinity(requests: DataFrame, inv: DataFrame, questions: DataFrame, top_rate: float = 0.5) -> DataFrame:
     """sigmoid(n) when the request question's tag is one of the expert's top tags with count n, else 0."""
     top = user_top_tags(inv, questions, top_rate)
     rows = _with_question_tag(requests.select("q_id", "u_id", "request_set"), questions)
-    out = rows.join(top, ["u_id", "q_label"], "left")
+    out = _join_expert_tags(rows, top)
     return out.select(
         "q_id", "u_id", "request_set", F.coalesce(sigmoid(F.col("n").cast("double")), F.lit(0.0)).alias("affinity")
     )
 
 
-def attach_tag_answers(rows: DataFrame, inv: DataFrame, questions: DataFrame, hot_questions: DataFrame | None = None) -> DataFrame:
+def attach_tag_answers(rows: DataFrame, inv: DataFrame, questions: DataFrame) -> DataFrame:
     """Add lblc to rows carrying q_id and u_id: the expert's answered history rows under the row
     question's tag (history rows whose question has no row never count); 0 when none."""
     answered = user_tag_counts(inv, questions, answered_only=True).withColumnRenamed("n", "_lblc")
-    tagged = _with_question_tag(rows, questions, hot_questions)
-    out = tagged.join(answered, ["u_id", "q_label"], "left")
+    tagged = _with_question_tag(rows, questions)
+    out = _join_expert_tags(tagged, answered)
     return out.withColumn("lblc", F.coalesce(F.col("_lblc"), F.lit(0)).cast("bigint")).drop("_lblc", "q_label")
 
 
@@ -158,39 +167,97 @@ def answers_by_tagged_users(inv: DataFrame, experts: DataFrame, pattern: str = "
     return answers.join(tagged, "u_id", "inner").select("u_id", "c")
 
 
-def heuristic_features(requests: DataFrame, inv: DataFrame, experts: DataFrame, questions: DataFrame) -> DataFrame:
-    """tag_match, tag_rouge1, an empty slot, expert activity and question ease per request row."""
-    enriched = enrich_candidates(requests, experts, questions)
+HEURISTIC_SLOTS = ["tag_match", "tag_rouge1", "zero_slot", "user_activity_score", "question_ease_score"]
+#: Optional features, and the slot that each can take the place of.
+OPTIONAL_FEATURES = {"word_overlap": "tag_match", "affinity": "tag_rouge1", "hot_score": "zero_slot"}
+
+
+def _heuristic_slots(pairs: DataFrame, enriched: DataFrame, inv: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of the enriched ``pairs``, followed by the five slots."""
     base = enriched.select(
-        "q_id",
-        "u_id",
-        "request_set",
+        *keep,
         tag_match_column(F.col("u_labels"), F.col("q_label")).alias("tag_match"),
         tag_rouge1_column(F.col("u_labels"), F.col("q_label")).alias("tag_rouge1"),
         F.lit(0.0).alias("zero_slot"),
     )
     activity = user_activity_score(inv).withColumnRenamed("score", "user_activity_score")
     ease = question_ease_score(inv).withColumnRenamed("score", "question_ease_score")
-    out = salted_join(base, activity, "u_id", "left", hot=keys_by_frequency(base, "u_id"), spread_by=["q_id"])
-    out = salted_join(out, ease, "q_id", "left", hot=keys_by_frequency(base, "q_id"), spread_by=["u_id"])
-    return out.select(
-        "q_id",
-        "u_id",
-        "request_set",
-        "tag_match",
-        "tag_rouge1",
-        "zero_slot",
-        F.coalesce(F.col("user_activity_score"), F.lit(0.0)).alias("user_activity_score"),
-        F.coalesce(F.col("question_ease_score"), F.lit(0.0)).alias("question_ease_score"),
+    out = salted_join(base, activity, "u_id", "left", hot=keys_by_frequency(pairs, "u_id"), spread_by=["q_id"])
+    out = salted_join(out, ease, "q_id", "left", hot=keys_by_frequency(pairs, "q_id"), spread_by=["u_id"])
+    return out.select(*keep, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in HEURISTIC_SLOTS])
+
+
+def heuristic_features(requests: DataFrame, inv: DataFrame, experts: DataFrame, questions: DataFrame) -> DataFrame:
+    """tag_match, tag_rouge1, an empty slot, expert activity and question ease per request row."""
+    return _heuristic_slots(requests, enrich_candidates(requests, experts, questions), inv, ["q_id", "u_id", "request_set"])
+
+
+def labelled_heuristic_features(inv: DataFrame, experts: DataFrame, questions: DataFrame) -> DataFrame:
+    """The five slots, the three optional features and the label of every labelled invitation."""
+    enriched = enrich_invitations(inv.where(F.col("label").isNotNull()), experts, questions)
+    optional = (
+        _join_expert_tags(enriched, user_top_tags(inv, questions))
+        .withColumn("word_overlap", jaccard_column(F.col("u_profile_words"), F.col("q_words")))
+        .withColumn("affinity", F.coalesce(sigmoid(F.col("n").cast("double")), F.lit(0.0)))
+        .withColumn("hot_score", hot_score_column())
+    )
+    out = _heuristic_slots(inv, optional, inv, ["q_id", "u_id", "label", *OPTIONAL_FEATURES])
+    return out.select("q_id", "u_id", *HEURISTIC_SLOTS, *OPTIONAL_FEATURES, F.col("label").cast("double"))
+
+
+def choose_slots(labelled: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """The five slots with each named optional feature in the place of its slot, and the label last."""
+    instead = {OPTIONAL_FEATURES[name]: name for name in optional}
+    return labelled.select(*[instead.get(slot, slot) for slot in HEURISTIC_SLOTS], "label")
+
+
+def tag_answer_rate(inv: DataFrame, questions: DataFrame, prior_weight: float = 10.0) -> DataFrame:
+    """Each expert's answer rate under each question tag, shrunk toward its overall rate.
+
+    ``prior_weight`` is the number of invitations that the overall rate counts as.
+    """
+    answered = F.count_if(F.col("label") == 1)
+    per_tag = _history_tags(inv, questions).groupBy("u_id", "q_label").agg(
+        F.count(F.lit(1)).alias("invited_count"), answered.alias("answers_count")
     )
+    overall = inv.groupBy("u_id").agg((answered / F.count(F.lit(1))).alias("_rate"))
+    shrunk = (F.col("answers_count") + F.lit(prior_weight) * F.col("_rate")) / (F.col("invited_count") + F.lit(prior_weight))
+    return per_tag.join(overall, "u_id").select("u_id", "q_label", "invited_count", "answers_count", shrunk.alias("tag_answer_rate"))
+
+
+def tag_coverage_report(questions: DataFrame, experts: DataFrame, inv: DataFrame) -> DataFrame:
+    """Per topic tag: its questions, the experts who follow it, and how its invitations are answered."""
+    answers = inv.groupBy("q_id").agg(F.count(F.lit(1)).alias("_invited"), F.count_if(F.col("label") == 1).alias("_answered"))
+    demand = (
+        questions.select("q_id", F.col("q_label").alias("tag"))
+        .join(answers, "q_id", "left")
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("questions"),
+            F.count_if(F.coalesce("_answered", F.lit(0)) == 0).alias("unanswered_questions"),
+            F.sum("_invited").alias("invitations"),
+            F.sum("_answered").alias("answered"),
+        )
+    )
+    followed = unique_profiles(experts).select(F.explode(F.array_distinct("u_labels")).alias("tag"))
+    supply = followed.groupBy("tag").agg(F.count(F.lit(1)).alias("experts"))
+    answering = user_tag_counts(inv, questions, answered_only=True).groupBy(F.col("q_label").alias("tag")).agg(F.count(F.lit(1)).alias("answering_experts"))
+    joined = demand.join(supply, "tag", "full").join(answering, "tag", "left").where(F.col("tag") != "")
+    counts = ["questions", "unanswered_questions", "experts", "invitations", "answered", "answering_experts"]
+    filled = joined.select("tag", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
+    return filled.withColumn("answer_rate", F.when(F.col("invitations") > 0, F.col("answered") / F.col("invitations")))
 
 
 __all__ = [
     "answers_by_tagged_users",
+    "choose_slots",
     "heuristic_features",
     "history_tag_affinity",
     "jaccard_column",
+    "labelled_heuristic_features",
     "saturate",
+    "tag_answer_rate",
+    "tag_coverage_report",
     "tag_match",
     "tag_rouge1",
     "attach_tag_answers",
@@ -252,3 +319,56 @@ select r.q_id, r.u_id, r.request_set, coalesce(1.0 / (1.0 + exp(-top.n::double))
 from invite_requests r left join question_posts q on q.q_id = r.q_id
 left join top on top.u_id = r.u_id and top.q_label = q.q_label
 """
+
+TAG_ANSWER_RATE_SQL = """
+with o as (select u_id, count(*) filter (where label = 1)::double / count(*) as r from invite_history group by u_id),
+t as (
+  select h.u_id, q.q_label, count(*) as n, count(*) filter (where h.label = 1) as a
+  from invite_history h join question_posts q on q.q_id = h.q_id group by all
+)
+select t.u_id, t.q_label, t.n, t.a, (t.a + 10 * o.r) / (t.n + 10) from t join o on o.u_id = t.u_id
+"""
+
+TAG_COVERAGE_REPORT_SQL = f"""
+with {UNIQUE_PROFILES_CTE},
+h as (select q.q_label as tag, h.* from invite_history h join question_posts q on q.q_id = h.q_id),
+follow as (select distinct u_id, unnest(u_labels) as tag from prof),
+tags as (select q_label as tag from question_posts union select unnest(u_labels) from prof)
+select tag,
+  (select count(*) from question_posts q where q.q_label = tags.tag),
+  (select count(*) from question_posts q where q.q_label = tags.tag and q.q_id not in (select q_id from invite_history where label = 1)),
+  (select count(*) from follow f where f.tag = tags.tag),
+  (select count(*) from h where h.tag = tags.tag),
+  (select count(*) from h where h.tag = tags.tag and label = 1),
+  (select count(distinct u_id) from h where h.tag = tags.tag and label = 1),
+  (select count(*) filter (where label = 1)::double / nullif(count(*), 0) from h where h.tag = tags.tag)
+from tags where tag <> ''
+"""
+
+LABELLED_HEURISTIC_FEATURES_SQL = f"""
+with {UNIQUE_PROFILES_CTE}, top as ({USER_TOP_TAGS_SQL}), act as (
+  select u_id, count(*) as n from invite_history where label = 1 group by u_id
+), ease as (select q_id, count(*) as n from invite_history where label = 1 group by q_id),
+e as (
+  select h.*, p.u_labels, q.* exclude (q_id), list_distinct(list_filter(p.u_labels, lambda x: x <> '')) as tags,
+         list_distinct(list_filter(coalesce(p.u_profile_words, []), lambda x: x <> '')) as aw,
+         list_distinct(list_filter(coalesce(q.q_words, []), lambda x: x <> '')) as bw
+  from invite_history h left join prof p on p.u_id = h.u_id left join question_posts q on q.q_id = h.q_id
+  where h.label is not null
+)
+select e.q_id, e.u_id,
+  case when e.q_label <> '' and list_contains(e.u_labels, e.q_label) then 1.0::double else 0.0::double end,
+  case when len(tags) > 0 and list_contains(tags, e.q_label) then 1.0::double / len(tags) else 0.0::double end,
+  0.0::double,
+  coalesce(act.n::double / (1 + act.n), 0),
+  coalesce(1.0 / (1.0 + exp(-ease.n::double)), 0),
+  case when len(list_distinct(list_concat(aw, bw))) > 0
+       then len(list_intersect(aw, bw))::double / len(list_distinct(list_concat(aw, bw))) else 0.0::double end,
+  coalesce(1.0 / (1.0 + exp(-top.n::double)), 0),
+  (case when q_thumbs > 0 then q_thumbs::double / (1 + q_thumbs) else 0 end)
+    + (case when q_answers > 0 then q_answers::double / (1 + q_answers) else 0 end)
+    + (case when q_g_answers > 0 then q_g_answers::double / (1 + q_g_answers) else 0 end),
+  e.label::double
+from e left join act on act.u_id = e.u_id left join ease on ease.q_id = e.q_id
+left join top on top.u_id = e.u_id and top.q_label = e.q_label
+"""

@@ -165,6 +165,18 @@ def heuristic_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def labelled_heuristic_features(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.labelled_heuristic_features(_history(spark, folder), tables.experts(spark, folder), tables.questions(spark, folder))
+
+
+def tag_answer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.tag_answer_rate(_history(spark, folder), tables.questions(spark, folder))
+
+
+def tag_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.tag_coverage_report(tables.questions(spark, folder), tables.experts(spark, folder), _history(spark, folder))
+
+
 def user_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     return tags.user_top_tags(_history(spark, folder), tables.questions(spark, folder))
 
@@ -223,6 +235,10 @@ def browse_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.browse_sorted(_history(spark, folder), tables.questions(spark, folder), limit=200)
 
 
+def browse_by_question(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.browse_by_question(_history(spark, folder), tables.questions(spark, folder))
+
+
 def validate_profile_keys(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.validate_profile_keys(tables.experts(spark, folder), tables.questions(spark, folder))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askroute.functions.columns import fill_zero
-from askroute.operators.joins import frequent_keys, salted_join
+from askroute.operators.joins import frequent_keys, keys_by_frequency, salted_join
 from askroute.operators.ranking import rank_within_groups, score_order
 from askroute.operators.stats import question_answer_stats, user_answer_stats
 
@@ -32,14 +32,12 @@ def lists_by_answer_share(inv: DataFrame) -> DataFrame:
     return rank_within_groups(scored.select("q_id", "u_id", "score", "rel"), "q_id", score_order("score", "u_id"))
 
 
-def additive_scores(pairs: DataFrame, inv: DataFrame, hot_users: DataFrame | None = None, hot_questions: DataFrame | None = None) -> DataFrame:
+def additive_scores(pairs: DataFrame, inv: DataFrame) -> DataFrame:
     """Add score = u_weighted_answers_rate + q_weighted_answers_rate (each 0 when absent) to pairs."""
     users = user_answer_stats(inv)
     questions = question_answer_stats(inv)
-    hot_u = hot_users if hot_users is not None else frequent_keys(users, "u_id", "invited_count")
-    hot_q = hot_questions if hot_questions is not None else frequent_keys(questions, "q_id", "invited_users")
-    out = salted_join(pairs, users.select("u_id", "u_weighted_answers_rate"), "u_id", "left", hot=hot_u, spread_by=["q_id"])
-    out = salted_join(out, questions.select("q_id", "q_weighted_answers_rate"), "q_id", "left", hot=hot_q, spread_by=["u_id"])
+    out = salted_join(pairs, users.select("u_id", "u_weighted_answers_rate"), "u_id", "left", hot=keys_by_frequency(pairs, "u_id"), spread_by=["q_id"])
+    out = salted_join(out, questions.select("q_id", "q_weighted_answers_rate"), "q_id", "left", hot=keys_by_frequency(pairs, "q_id"), spread_by=["u_id"])
     score: Column = fill_zero(F.col("u_weighted_answers_rate")) + fill_zero(F.col("q_weighted_answers_rate"))
     return out.withColumn("score", score).drop("u_weighted_answers_rate", "q_weighted_answers_rate")
 

@@ -17,7 +17,6 @@ from askroute.functions.columns import fill_zero
 from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
 from askroute.operators.ranking import rank_within_groups, score_order
-from askroute.operators.stats import question_answer_stats, user_answer_stats
 from askroute.session import cut_lineage, keep, run_concurrently
 from askroute.sources import sinks
 
@@ -30,12 +29,10 @@ def feature_rows(
     similarity: DataFrame | None = None,
 ) -> DataFrame:
     """Add the filled base features (and lblc / similarity on request) to rows carrying q_id and u_id."""
-    hot_u = frequent_keys(user_answer_stats(inv), "u_id", "invited_count")
-    hot_q = frequent_keys(question_answer_stats(inv), "q_id", "invited_users")
     out = rows
     if with_tag_answers:
-        out = tags.attach_tag_answers(out, inv, questions, hot_q)
-    out = features.attach_rate_features(out, inv, questions, hot_u, hot_q)
+        out = tags.attach_tag_answers(out, inv, questions)
+    out = features.attach_rate_features(out, inv, questions)
     out = features.fill_feature_defaults(out)
     if similarity is not None:
         out = out.join(similarity.select("q_id", "u_id", features.SIMILARITY), ["q_id", "u_id"], "left").withColumn(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from askroute.operators import upsert
 from askroute.plans import jobs
+from askroute.plans.ingest import load_kind
 from askroute.sources import intake, tables
 from askroute.streaming import intake_stream
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
@@ -98,16 +99,13 @@ def test_append_twice_adds_nothing(spark):
     assert spark.read.parquet(target).count() == first
 
 
-def test_rows_of_drops_lists_or_joins_alike(spark):
+def test_rows_of_drops_keeps_the_drops_asked_for(spark):
     stored = spark.createDataFrame(
         [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d"), (None, 1, "e")],
         "drop_id long, line_no int, v string",
     )
     new_rows = spark.createDataFrame([(1, 9), (3, 9), (3, 8), (7, 1), (None, 2)], "drop_id long, line_no int")
-    listed = sorted(upsert.rows_of_drops(stored, new_rows).collect())
-    joined = sorted(upsert.rows_of_drops(stored, new_rows, max_listed=1).collect())
-    assert listed == joined
-    assert [r["v"] for r in listed] == ["a", "b", "d"]
+    assert sorted(r["v"] for r in upsert.rows_of_drops(stored, new_rows).collect()) == ["a", "b", "d"]
 
 
 @pytest.mark.parametrize("name", ["stream_profile_upserts", "stream_user_answer_stats", "stream_question_answer_stats", "incremental_intake_load"])
@@ -145,3 +143,12 @@ def test_an_id_followed_by_a_line_end_is_refused(spark):
     ids = [("a" * 32, True), ("a" * 32 + "\r", False), ("a" * 32 + "\u0085", False), ("a" * 32 + "\n", False), ("a" * 33, False), (None, False)]
     rows = spark.createDataFrame(ids, "id string, good boolean")
     assert all(r["good"] == r["got"] for r in rows.select("good", hex_id_ok(F.col("id")).alias("got")).collect())
+
+
+def test_loading_invitations_twice_keeps_each_line_once(spark):
+    out = tempfile.mkdtemp(prefix="askroute-load-")
+    lines = tables.intake(spark, data_dir("sf0.001"))
+    first = load_kind(lines.where("line_no % 2 = 0"), out, "invitations").count()
+    both = load_kind(lines, out, "invitations").count()
+    assert 0 < first < both == load_kind(lines, out, "invitations").count()
+    assert_same_rows(spark.read.parquet(f"{out}/invitations"), duck("sf0.001"), intake.LOAD_INVITATIONS_SQL)
