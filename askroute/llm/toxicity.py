@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,29 +57,33 @@ def _pieces(word: bytes) -> Iterator[tuple[int, int]]:
 
 def _typical_pieces(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> set[bytes]:
     """Pieces of words that toxic documents have much more often. Copies of one document count as one context."""
+    least = max(4, PIECE_SHARE * len(toxic))
+    counts = Counter(p for words in toxic for p in {word[i:j] for word in set(words) for i, j in _pieces(word)})
+    frequent = {p: n for p, n in counts.items() if n >= least}
+    del counts
 
-    def of(words: list[bytes]) -> set[bytes]:
-        return {word[i:j] for word in set(words) for i, j in _pieces(word)}
+    @cache
+    def of(word: bytes) -> tuple[bytes, ...]:
+        return tuple({word[i:j] for i, j in _pieces(word)} & frequent.keys())
 
-    least = max(4, PIECE_SHARE * len(toxic))
-    counts = Counter(p for words in toxic for p in of(words))
-    counts = {p: n for p, n in counts.items() if n >= least}
-    usual = Counter(p for words in ordinary for p in of(words) if p in counts)
-    counts = {p: n for p, n in counts.items() if n / len(toxic) > PIECE_CONTRAST * (usual[p] + 1) / len(ordinary)}
+    usual = Counter(p for words in ordinary for p in {p for word in set(words) for p in of(word)})
+    typical = {p for p, n in frequent.items() if n / len(toxic) > PIECE_CONTRAST * (usual[p] + 1) / len(ordinary)}
     contexts: dict[bytes, set[bytes]] = defaultdict(set)
     for words in toxic:
         for before, word in zip([b"", *words], words):
-            for i, j in _pieces(word):
-                if word[i:j] in counts:
-                    contexts[word[i:j]].add(before)
-    return {p for p in counts if len(contexts[p]) >= least}
+            for piece in of(word):
+                if piece in typical:
+                    contexts[piece].add(before)
+    return {p for p in typical if len(contexts[p]) >= least}
 
 
 def _typical_spans(word: bytes, typical: set[bytes]) -> list[bytes]:
+    found = [(i, j) for i, j in _pieces(word) if word[i:j] in typical]
+    if not found:
+        return []
     covered = np.zeros(len(word) + 2, dtype=bool)
-    for i, j in _pieces(word):
-        if word[i:j] in typical:
-            covered[i + 1 : j + 1] = True
+    for i, j in found:
+        covered[i + 1 : j + 1] = True
     edges = np.flatnonzero(covered[1:] != covered[:-1])
     return [word[i:j] for i, j in zip(edges[::2], edges[1::2])]
 
@@ -155,8 +160,9 @@ def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityM
     ordinary, toxic = ([_padded(t.encode().split(), known) for t in group] for group in texts)
     del known
     typical = _typical_pieces(toxic, ordinary)
-    marked = [span + b"\0" for words in toxic for word in words for span in _typical_spans(word, typical)]
-    plain = [w for words in ordinary for w in words if not any(w[i:j] in typical for i, j in _pieces(w))]
+    spans = cache(lambda word: _typical_spans(word, typical))  # most words come many times
+    marked = [span + b"\0" for words in toxic for word in words for span in spans(word)]
+    plain = [word for words in ordinary for word in words if not spans(word)]
     model = ToxicityModel(_dictionary(ORDINARY_DICTIONARY_BYTES, plain[:: 1 + len(plain) // 200_000]), _dictionary(TOXIC_DICTIONARY_BYTES, marked), np.zeros(5))
     model.open()
     x = np.concatenate([model.features(pa.array(t[i : i + 200])) for t in texts for i in range(0, len(t), 200)])
