@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from askroute.operators import embeddings, features, models
 from askroute.plans import jobs, pipeline
 from askroute.session import run_concurrently
-from askroute.sources import tables
+from askroute.sources import sinks, tables
 from tests.conftest import data_dir
 
 CORE = features.PRESETS["core"]
@@ -97,6 +99,45 @@ def test_svm_margin_orders_like_its_coefficients(spark):
     assert out.where(F.col("margin").isNull()).count() == 0
 
 
+def test_svm_margin_is_intercept_plus_weighted_features(spark, train):
+    model = models.train_svm(train, CORE)
+    svm = model.stages[-1]
+    rows = models.margin(model, train.limit(500)).collect()
+    want = [svm.intercept + sum(w * r[c] for w, c in zip(svm.coefficients.toArray(), CORE)) for r in rows]
+    assert np.allclose([r["margin"] for r in rows], want, atol=1e-9)
+
+
+def test_training_audit_holds_the_fitted_probabilities(spark):
+    folder = data_dir("sf0.001")
+    terms = {r["term"]: r["coefficient"] for r in jobs.train_logistic(spark, folder).collect()}
+    rows = jobs.write_training_audit(spark, folder).collect()
+    assert len(rows) == tables.history(spark, folder).where("label is not null").count()
+    logits = np.array([terms["intercept"] + sum(terms[c] * r[c] for c in CORE) for r in rows])
+    assert np.allclose([r["predict_result"] for r in rows], 1 / (1 + np.exp(-logits)), atol=1e-6)
+
+
+def test_run_writes_every_output_and_zeroes_low_rates(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    inv, requests = tables.history(spark, folder), tables.requests(spark, folder)
+    run = pipeline.run_pipeline(inv, requests, tables.questions(spark, folder), None, "core", f"{tmp_path}/run", zero_low=True)
+    low = "u_answers_rate < 0.05 or q_answers_rate < 0.015 or log_q_answers = 0"
+    low_rows = spark.read.parquet(run.paths["candidates"]).where(low).count()
+    assert 0 < low_rows == run.predictions.where("label = 0").count()
+    written = [r["label"] for r in sinks.read_predictions(spark, run.paths["predictions"]).collect()]
+    assert len(written) == requests.count()
+    assert all(re.fullmatch(r"[01]\.\d{6}", value) for value in written)
+    assert spark.read.text(run.paths["libsvm"]).count() == inv.where("label is not null").count()
+    assert sorted(r["fold"] for r in spark.read.parquet(run.paths["folds"]).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_estimated_cold_starts_are_close_to_the_exact_counts(spark):
+    folder = data_dir("sf0.01")
+    exact = jobs.cold_start_report(spark, folder).first()
+    estimate = jobs.approx_cold_start_user_count(spark, folder).first()
+    assert estimate["cold_users_estimate"] == pytest.approx(exact["cold_users"], rel=0.05)
+    assert estimate["candidate_users_estimate"] == pytest.approx(exact["candidate_users"], rel=0.05)
+
+
 def test_word_vectors_cover_exactly_frequent_words(spark):
     folder = data_dir("sf0.01")
     corpus = jobs.embedding_corpus(spark, folder)
