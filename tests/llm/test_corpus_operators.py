@@ -130,6 +130,16 @@ def test_similar_lines_keep_the_first(spark):
     assert {(r["doc_id"], r["line_no"]) for r in got if not r["kept"]} == {(1, 2), (4, 0)}
 
 
+def test_lines_without_blanks_count_whole(spark):
+    # Made-up addresses and sentences: the first two of each kind only begin alike, the last two only end alike.
+    address = "example.org/a/long/path/to/some/page/with/many/parts/and/a/name/at/the/end.html"
+    sentence = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(80))
+    texts = ["https://www.one.example/first/page", "https://www.other.example/second", f"http://{address}", f"ftp://{address}"]
+    texts += [sentence[:14] + sentence[20:40], sentence[:14] + sentence[60:], "x" + sentence, "yz" + sentence]
+    got = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == {3, 7}
+
+
 def test_classifiers_score_every_row_of_odd_tables(docs, labels):
     for scores in (toxicity.toxicity_scores(docs, labels), quality.quality_scores(docs, labels)):
         got = scores.collect()
