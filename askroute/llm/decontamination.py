@@ -87,6 +87,7 @@ def _windows(docs: DataFrame, key: str, lengths: list[int], wanted: np.ndarray |
     """Windows (key, mark, place, window, slots, words): ``slots`` holds the values behind placeholders in order.
 
     Windows in which placeholders are the majority say too little and are left out.
+    Without ``wanted``, a text has only windows of its own length, at most ``WINDOW_WORDS``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,9 @@ def _windows(docs: DataFrame, key: str, lengths: list[int], wanted: np.ndarray |
                     first, last, owner = tx.windows(bounds, n)
                     hashes = tx.sequence_hashes(template, first, last) + np.uint64(n)
                     good = 2 * (before[last] - before[first]) <= n
-                    if wanted is not None:
+                    if wanted is None:
+                        good &= np.minimum(np.diff(bounds), WINDOW_WORDS)[owner] == n
+                    else:
                         good &= wanted[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
                     first, last, owner, hashes = first[good], last[good], owner[good], hashes[good]
                     low, counts = before[first], before[last] - before[first]
@@ -142,7 +145,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least_share: float = LE
     """
     lengths = _word_counts(items)  # at most WINDOW_WORDS different ones
     whole = F.col("words") - F.least("words", F.lit(WINDOW_WORDS)) + 1
-    asked = _windows(items, "item_id", lengths, None).where(f"words >= {WINDOW_WORDS} or place = 0").dropDuplicates(["item_id", "mark", "place", "window"])
+    asked = _windows(items, "item_id", lengths, None).dropDuplicates(["item_id", "mark", "place", "window"])
     asked = stored(asked.where(F.col("window").isNotNull()).withColumn("windows", whole), "benchmark-windows")
     wanted = np.zeros(FILTER_BITS, dtype=bool)
     bits = asked.select(F.col("window").alias("w")).select(F.expr(f"cast(w & {FILTER_BITS - 1} as int)").alias("bit")).distinct().toPandas()

@@ -123,6 +123,13 @@ def test_questions_with_other_numbers_and_names_are_found(spark):
     assert got[0] == (7, True) and got[1] == (7, False) and not {2, 3, 4} & set(got)
 
 
+def test_items_are_only_cut_into_windows_of_their_own_length(spark):
+    items = [(1, "which river is long"), (2, "please name the capital city now"), (3, "what is the name of the tallest tree here")]
+    docs = [(0, "please name the capital of any land"), (1, "so what is the name of that"), (2, "well please name the capital city now then")]
+    got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(2, 2)}
+
+
 def test_similar_lines_keep_the_first(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today and again tomorrow"
     texts = [line, "other words here\n\n" + line + " ok", None, "", line]
