@@ -1,7 +1,8 @@
 """Find benchmark questions in a corpus, also with other numbers, names and units.
 
 Both sides are turned into templates: numbers, names and units become typed
-placeholders. Windows of template words are hashed and joined. Matches on one alignment
+placeholders. Windows of template words are hashed and joined, and so are windows of the
+words themselves: a verbatim copy is found whatever it is made of. Matches on one alignment
 of a document and an item count together, and the values behind the placeholders must
 map consistently: the same value in the item always meets the same value in the document.
 """
@@ -9,6 +10,7 @@ map consistently: the same value in the item always meets the same value in the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from askroute.llm import text as tx
 from askroute.llm.common import read, stored
 
 WINDOW_WORDS = 8
-#: Items with fewer words are too short to be told from chance.
-LEAST_WORDS = 4
+#: Items with fewer words are only looked for word by word, not as templates.
+LEAST_TEMPLATE_WORDS = 4
 #: A document holds an item when at least this share of the item's windows match on one alignment.
 LEAST_SHARE = 0.3
 
@@ -42,6 +44,8 @@ _UPPER = np.zeros(256, dtype=bool)
 _UPPER[65:91] = True
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[0x21, 0x2E, 0x3A, 0x3F, 0x7C]] = True
+#: Keeps hashes of words apart from those of templates.
+_LITERAL = np.uint64(0x5851F42D4C957F2D)
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
@@ -86,8 +90,10 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def _windows(docs: DataFrame, key: str, lengths: list[int], wanted: np.ndarray | None) -> DataFrame:
     """Windows (key, mark, place, window, slots, words): ``slots`` holds the values behind placeholders in order.
 
-    Windows in which placeholders are the majority say too little and are left out.
-    Without ``wanted``, a text has only windows of its own length, at most ``WINDOW_WORDS``.
+    Every window comes with the hash of its words, and again with that of its template
+    unless placeholders are the majority there, which says too little. Without
+    ``wanted``, a text has only windows of its own length, at most ``WINDOW_WORDS``.
+    With it, windows by their words have no slots.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,16 +102,20 @@ def _windows(docs: DataFrame, key: str, lengths: list[int], wanted: np.ndarray |
                 template, value, slot, bounds = templates(part.column("text"))
                 before = np.concatenate([[0], np.cumsum(slot)])
                 slots = value[slot]
-                for n in lengths:
+                for n, literal in product(lengths, (False, True)):
+                    if n < LEAST_TEMPLATE_WORDS and not literal:
+                        continue
                     first, last, owner = tx.windows(bounds, n)
-                    hashes = tx.sequence_hashes(template, first, last) + np.uint64(n)
-                    good = 2 * (before[last] - before[first]) <= n
+                    hashes = tx.sequence_hashes(value if literal else template, first, last) + np.uint64(n)
+                    if literal:
+                        hashes ^= _LITERAL
+                    good = literal | (2 * (before[last] - before[first]) <= n)
                     if wanted is None:
                         good &= np.minimum(np.diff(bounds), WINDOW_WORDS)[owner] == n
                     else:
                         good &= wanted[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
                     first, last, owner, hashes = first[good], last[good], owner[good], hashes[good]
-                    low, counts = before[first], before[last] - before[first]
+                    low, counts = before[first], (before[last] - before[first]) * (wanted is None or not literal)
                     edges = np.concatenate([[0], np.cumsum(counts)])
                     flat = np.repeat(low - edges[:-1], counts) + np.arange(edges[-1])
                     yield pa.record_batch(
@@ -129,7 +139,7 @@ def _word_counts(items: DataFrame) -> list[int]:
             for part in tx.chunks(batch):
                 yield pa.record_batch({"n": pa.array(np.diff(templates(part.column("text"))[3]))})
 
-    sizes = items.select("text").mapInArrow(count, "n long").where(F.col("n") >= LEAST_WORDS)
+    sizes = items.select("text").mapInArrow(count, "n long").where("n > 0")
     return [r["n"] for r in sizes.select(F.least("n", F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
 
 
@@ -140,8 +150,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least_share: float = LE
     windows found on one alignment; ``same_values`` says that numbers, names and units
     are those of the item. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs
     ``item_id`` and ``text``; other columns are ignored. Null and empty texts match
-    nothing, nor do items of fewer than four words; items shorter than a window are
-    matched whole. Repeated rows give one match. An empty side gives no rows.
+    nothing. Items shorter than a window are matched whole, and those of fewer than four
+    words only by the same words, wherever these stand in a row. Repeated rows give one match. An empty side gives no rows.
     """
     lengths = _word_counts(items)  # at most WINDOW_WORDS different ones
     whole = F.col("words") - F.least("words", F.lit(WINDOW_WORDS)) + 1
@@ -151,10 +161,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least_share: float = LE
     bits = asked.select(F.col("window").alias("w")).select(F.expr(f"cast(w & {FILTER_BITS - 1} as int)").alias("bit")).distinct().toPandas()
     wanted[bits["bit"]] = True
     found = _windows(docs, "doc_id", lengths, wanted).alias("d").join(asked.alias("i"), F.expr("d.window = i.window"))
+    # The same words have the same values behind them.
+    given = F.when(F.size("d.slots") == 0, F.col("i.slots")).otherwise(F.col("d.slots"))
     aligned = found.groupBy("d.doc_id", "d.mark", "i.item_id", F.col("i.mark").alias("item_mark"), (F.col("d.place") - F.col("i.place")).alias("shift")).agg(
         F.size(F.collect_set("i.place")).alias("matched"),
         F.max("i.windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("given"))))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(F.col("i.slots").alias("asked"), given.alias("given"))))).alias("values"),
     )
     consistent = F.size("values") == F.size(F.array_distinct("values.asked"))
     return (

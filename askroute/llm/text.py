@@ -44,7 +44,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``; the longest run so far is kept."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         steps = np.full(n, base, dtype=np.uint64)
         steps[:1] = 1
         _POWERS[base] = np.cumprod(steps, dtype=np.uint64)

@@ -130,6 +130,14 @@ def test_items_are_only_cut_into_windows_of_their_own_length(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(2, 2)}
 
 
+def test_verbatim_items_are_found_whatever_they_are_made_of(spark):
+    texts = ["Compute 12 * 34 + 56", "2 3 5 7 11 13 17 19 23 29 31", "Anna Bert Carla Dora Emil Frida Gustav Hanna Ida Jonas", "Boston lies in Massachusetts", "Define entropy"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [(i, f"we were asked {t} and said so") for i, t in enumerate(texts)] + [(9, "we were asked 13 * 35 + 57 and 1 4 6 8 10 12 14 16")]
+    got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in got} == {(i, i, True) for i in range(5)}
+
+
 def test_similar_lines_keep_the_first(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today and again tomorrow"
     texts = [line, "other words here\n\n" + line + " ok", None, "", line]
