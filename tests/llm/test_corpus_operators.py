@@ -53,6 +53,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_training_documents_share_less_than_80_percent(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = ["edit" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
+
+
 def test_repeated_passages_equal_counted_windows(docs):
     rows = docs.select("doc_id", "text").collect()
     words = [WORDS.findall(r["text"] or "") for r in rows]
