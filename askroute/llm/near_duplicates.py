@@ -188,12 +188,18 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, less those in the group of a smaller ``doc_id``.
+    """One row, with all its columns, of every group of near duplicates in ``docs``.
 
-    Repeated rows of one ``doc_id`` stay together.
+    A row is known by its ``doc_id`` and text together. Rows that repeat both give one
+    row, and different texts under one ``doc_id`` are different documents.
     """
-    dropped = near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(stored(dropped, "near-duplicates"), F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    row = F.xxhash64("doc_id", "text")
+    groups = stored(near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), percent), "near-duplicate-groups")
+    rows = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.first("kept").alias("kept"))
+    marked = stored(rows.where("n > 1 or not kept").select(F.col("doc_id").alias("_row"), "kept"), "near-duplicates")
+    single = docs.join(marked.select("_row"), row == F.col("_row"), "left_anti")
+    repeated = docs.withColumn("_row", row).join(marked.where("kept").select("_row"), "_row").dropDuplicates(["_row"])
+    return single.unionAll(repeated.select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

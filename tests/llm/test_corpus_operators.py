@@ -60,6 +60,13 @@ def test_training_documents_share_less_than_80_percent(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
 
 
+def test_one_row_stays_of_repeated_rows_and_other_texts_of_an_id_stay(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (4, "only once")]
+    got = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in got) == sorted([a, b, c, "only once"])
+
+
 def test_repeated_passages_equal_counted_windows(docs):
     rows = docs.select("doc_id", "text").collect()
     words = [WORDS.findall(r["text"] or "") for r in rows]
