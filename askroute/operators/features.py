@@ -13,6 +13,7 @@ question and the most active experts do not land in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,52 +46,39 @@ def preset_columns(name_or_cols: str | Sequence[str]) -> list[str]:
     return list(name_or_cols)
 
 
-def question_side(inv: DataFrame, questions: DataFrame) -> DataFrame:
-    """One row per q_id seen in the history or in question_posts: the question's rates and logs."""
-    q_stats = question_answer_stats(inv).select("q_id", "invited_users", "q_answers_rate", "q_weighted_answers_rate")
-    return q_stats.join(log_popularity(questions), "q_id", "full")
+@dataclass(frozen=True)
+class RateTables:
+    """The statistics that features are looked up in, with the counts that tell which keys are hot.
 
+    ``users`` has one row per expert in the history, ``questions`` one per question of
+    the history or of question_posts. A run that needs them more than once stores them.
+    """
 
-def user_side(inv: DataFrame) -> DataFrame:
-    return user_answer_stats(inv).select("u_id", "invited_count", *USER_FEATURES)
+    users: DataFrame
+    questions: DataFrame
 
 
-def attach_rate_features(
-    rows: DataFrame,
-    inv: DataFrame,
-    questions: DataFrame,
-    hot_users: DataFrame | None = None,
-    hot_questions: DataFrame | None = None,
-) -> DataFrame:
-    """Add the seven base features (NULLs kept) to rows that carry q_id and u_id.
+def rate_tables(inv: DataFrame, questions: DataFrame) -> RateTables:
+    users = user_answer_stats(inv).select("u_id", "invited_count", *USER_FEATURES)
+    stats = question_answer_stats(inv).select("q_id", "invited_users", "q_answers_rate", "q_weighted_answers_rate")
+    return RateTables(users, stats.join(log_popularity(questions), "q_id", "full"))
 
-    ``hot_users`` / ``hot_questions`` are bounded tables of keys to spread over salt
-    buckets; by default they are the most frequent keys of ``rows``.
-    """
-    users = user_side(inv)
-    qside = question_side(inv, questions)
-    if hot_users is None:
-        hot_users = keys_by_frequency(rows, "u_id")
-    if hot_questions is None:
-        hot_questions = keys_by_frequency(rows, "q_id")
-    with_users = salted_join(rows, users.drop("invited_count"), "u_id", "left", hot=hot_users, spread_by=["q_id"])
-    return salted_join(
-        with_users, qside.drop("invited_users"), "q_id", "left", hot=hot_questions, spread_by=["u_id"]
-    )
 
+def attach_rate_features(rows: DataFrame, rates: RateTables, from_history: bool = False) -> DataFrame:
+    """Add the seven base features (NULLs kept) to rows that carry q_id and u_id.
 
-def _history_hot_keys(inv: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Hot keys of the history itself, read off the statistics it already needs."""
-    hot_u = frequent_keys(user_answer_stats(inv), "u_id", "invited_count")
-    hot_q = frequent_keys(question_answer_stats(inv), "q_id", "invited_users")
-    return hot_u, hot_q
+    With ``from_history``, the rows are those that the rates were counted from, so the
+    counts are known and hot keys needn't be looked for in the rows.
+    """
+    hot_users = frequent_keys(rates.users, "u_id", "invited_count") if from_history else keys_by_frequency(rows, "u_id")
+    hot_questions = frequent_keys(rates.questions.where("invited_users > 0"), "q_id", "invited_users") if from_history else keys_by_frequency(rows, "q_id")
+    with_users = salted_join(rows, rates.users.drop("invited_count"), "u_id", "left", hot=hot_users, spread_by=["q_id"])
+    return salted_join(with_users, rates.questions.drop("invited_users"), "q_id", "left", hot=hot_questions, spread_by=["u_id"])
 
 
 def train_features(inv: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per history row (repeats and NULL labels kept): label, ids and the seven features, NULLs kept."""
-    hot_u, hot_q = _history_hot_keys(inv)
-    rows = inv.select("label", "u_id", "q_id")
-    out = attach_rate_features(rows, inv, questions, hot_u, hot_q)
+    out = attach_rate_features(inv.select("label", "u_id", "q_id"), rate_tables(inv, questions), from_history=True)
     return out.select("label", "u_id", "q_id", *BASE_FEATURES)
 
 
@@ -112,7 +100,7 @@ def train_feature_table(inv: DataFrame, questions: DataFrame) -> DataFrame:
 def candidate_features(requests: DataFrame, inv: DataFrame, questions: DataFrame) -> DataFrame:
     """Filled features for every request row (repeats kept), from training statistics only."""
     rows = requests.select("q_id", "u_id", "request_set")
-    out = attach_rate_features(rows, inv, questions)
+    out = attach_rate_features(rows, rate_tables(inv, questions))
     return fill_feature_defaults(out.select("q_id", "u_id", "request_set", *BASE_FEATURES))
 
 

@@ -2,14 +2,13 @@
 
 One trending question or one very active expert can own a large share of all
 invitations. A plain shuffle join sends every row of such a key to one task.
-``salted_join`` takes as many of the largest keys as there are partitions (every
-key with more rows than a partition's even share is among them, and the list is
-safe to broadcast),
-spreads the fact rows of those keys over ``buckets`` salt values chosen by a
-hash of other columns (deterministic, so a retried task sends each row to the
-same place), and replicates only the matching per-key rows once per salt. Every
-row is joined; nothing is sampled away. Rows of ordinary keys keep salt 0 and
-join as usual.
+``salted_join`` spreads the fact rows of the largest keys over salt values chosen
+by a hash of other columns (deterministic, so a retried task sends each row to the
+same place) and repeats the key's row of the other table once per salt. A key gets
+as many salts as it has partitions' worth of rows, so hot keys are cut to about the
+size of a partition, ordinary ones aren't copied at all, and the copies of all keys
+together stay below twice the number of partitions. Every row is joined; nothing is
+sampled away.
 
 Catalyst still broadcasts the per-key side when its size estimate is under
 ``spark.sql.autoBroadcastJoinThreshold`` (and AQE does so at runtime from real
@@ -20,18 +19,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askroute.session import shuffle_partitions
 
-_HOT = "_hot_key"
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
 def frequent_keys(counts: DataFrame, key: str, count_col: str) -> DataFrame:
-    """As many of the largest keys as there are shuffle partitions: every key above an even share is among them."""
-    return counts.orderBy(F.desc(count_col), F.asc(key)).limit(shuffle_partitions(counts.sparkSession)).select(key)
+    """(key, _salts) of the keys with more rows than a partition's even share, from one row per key with its count.
+
+    Only as many of the largest keys as there are partitions can be among them, so the
+    table is safe to broadcast. Shares are taken of those keys' rows together.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    largest = counts.where(F.col(key).isNotNull()).orderBy(F.desc(count_col), F.asc(key)).limit(partitions)
+    share = F.col(count_col) * F.lit(float(partitions)) / F.sum(count_col).over(Window.partitionBy())
+    return largest.select(key, F.ceil(share).cast("int").alias(_SALTS)).where(F.col(_SALTS) > 1)
 
 
 def keys_by_frequency(df: DataFrame, key: str) -> DataFrame:
@@ -39,6 +45,12 @@ def keys_by_frequency(df: DataFrame, key: str) -> DataFrame:
     return frequent_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, "_n")
 
 
+def salted_side(per_key: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """The rows of ``per_key``, one for each salt of their key."""
+    salts = F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1)
+    return per_key.join(F.broadcast(hot), key, "left").withColumn(_SALT, F.explode(salts)).drop(_SALTS)
+
+
 def salted_join(
     fact: DataFrame,
     per_key: DataFrame,
@@ -48,33 +60,19 @@ def salted_join(
     spread_by: Sequence[str] = (),
     buckets: int | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``per_key`` (unique on ``key``) with hot keys spread over salt buckets.
+    """Join ``fact`` to ``per_key`` (unique on ``key``) with hot keys spread over salts.
 
-    ``hot`` is a bounded table of keys to spread (default: the frequent keys of
-    ``fact``). ``spread_by`` names fact columns whose hash picks the bucket.
+    ``hot`` is a bounded table of keys to spread with their salts (default: the
+    frequent keys of ``fact``); ``buckets`` gives all of them the same number.
+    ``spread_by`` names fact columns whose hash picks the salt.
     """
     if how not in ("left", "inner"):
         raise ValueError("salted_join supports left and inner joins")
-    spark = fact.sparkSession
-    n = buckets or shuffle_partitions(spark)
     if hot is None:
         hot = keys_by_frequency(fact, key)
-    flags = F.broadcast(hot.select(key).distinct().withColumn(_HOT, F.lit(True)))
+    if buckets is not None:
+        hot = hot.select(key).distinct().withColumn(_SALTS, F.lit(buckets))
     spread_cols = [F.col(c) for c in spread_by] or [F.col(c) for c in fact.columns if c != key]
-    salted_fact = (
-        fact.join(flags, key, "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_HOT), F.pmod(F.xxhash64(*spread_cols), F.lit(n)).cast("int")).otherwise(F.lit(0)),
-        )
-        .drop(_HOT)
-    )
-    salted_side = (
-        per_key.join(flags, key, "left")
-        .withColumn(
-            _SALT,
-            F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop(_HOT)
-    )
-    return salted_fact.join(salted_side, [key, _SALT], how).drop(_SALT)
+    salt = F.when(F.col(_SALTS) > 1, F.pmod(F.xxhash64(*spread_cols), F.col(_SALTS)).cast("int")).otherwise(F.lit(0))
+    salted_fact = fact.join(F.broadcast(hot), key, "left").withColumn(_SALT, salt).drop(_SALTS)
+    return salted_fact.join(salted_side(per_key, key, hot), [key, _SALT], how).drop(_SALT)

@@ -15,6 +15,9 @@ one task. The formulas follow the documented definitions:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +105,16 @@ def ndcg_at_k(ranked: DataFrame, k: int, method: int = 0, group: str = "group",
     out = dcg.join(idcg, group, "left")
     value = F.when(F.col("_idcg") > 0, F.col("dcg") / F.col("_idcg")).otherwise(F.lit(0.0))
     return out.select(group, value.alias("ndcg"))
+
+
+def calibration(scored: DataFrame, probability: str = "probability", label: str = "label", bands: int = 10) -> DataFrame:
+    """Per probability band that holds any row: its rows, their mean probability and the share with label 1.
+
+    Band i holds i / bands <= p < (i + 1) / bands; the last one also holds p = 1.
+    """
+    band = reduce(add, [(F.col(probability) >= i / bands).cast("int") for i in range(1, bands)])
+    return scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg((F.col(label) == 1).cast("double")).alias("answer_rate"),
+    )

@@ -20,6 +20,7 @@ from askroute.plans.pipeline import (
     compare_model_families,
     compare_presets,
     feature_rows,
+    held_out_probabilities,
     holdout_ranked_lists,
     leakage_free_cv,
     learned_similarity,
@@ -246,17 +247,19 @@ def validate_profile_keys(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- ranking
 
 
-def _request_pairs(spark, folder):
-    return tables.requests(spark, folder).select("q_id", "u_id").distinct()
+def _scored_requests(spark, folder):
+    """Every distinct requested pair with its additive score."""
+    requests = tables.requests(spark, folder)
+    return lists.additive_scores(requests.select("q_id", "u_id").distinct(), _history(spark, folder), taken_from=requests)
 
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    scored = lists.additive_scores(_request_pairs(spark, folder), _history(spark, folder))
+    scored = _scored_requests(spark, folder)
     return rank_by_score(scored, "q_id", "score", "u_id").select("q_id", "pos", "u_id", "score")
 
 
 def rank_top5_invitees(spark: SparkSession, folder: str) -> DataFrame:
-    scored = lists.additive_scores(_request_pairs(spark, folder), _history(spark, folder))
+    scored = _scored_requests(spark, folder)
     return rank_by_score(scored, "q_id", "score", "u_id", k=5).select(
         "q_id", F.col("pos").cast("int").alias("pos"), "u_id", "score"
     )
@@ -369,7 +372,7 @@ def read_libsvm(spark: SparkSession, folder: str) -> DataFrame:
 def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Model-free probabilities sigmoid(additive score) for every request row, written as CSV."""
     req = tables.requests(spark, folder).select("q_id", "u_id")
-    scored = lists.additive_scores(req, _history(spark, folder)).withColumn("probability", sigmoid(F.col("score")))
+    scored = lists.additive_scores(req, _history(spark, folder), taken_from=req).withColumn("probability", sigmoid(F.col("score")))
     path = fresh_path(spark, "predictions")
     sinks.write_predictions(scored, path)
     return sinks.read_predictions(spark, path)
@@ -445,6 +448,12 @@ def leakage_free_cross_validation(spark: SparkSession, folder: str) -> DataFrame
     return leakage_free_cv(_history(spark, folder), tables.questions(spark, folder), CORE)
 
 
+def calibration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against real answer rates of held-out invitations, by probability band."""
+    scored = held_out_probabilities(_history(spark, folder), tables.questions(spark, folder), CORE)
+    return metrics.calibration(scored, "probability", "label")
+
+
 def train_and_predict(spark: SparkSession, folder: str) -> DataFrame:
     result = run_pipeline(
         tables.history(spark, folder),

@@ -32,19 +32,27 @@ def lists_by_answer_share(inv: DataFrame) -> DataFrame:
     return rank_within_groups(scored.select("q_id", "u_id", "score", "rel"), "q_id", score_order("score", "u_id"))
 
 
-def additive_scores(pairs: DataFrame, inv: DataFrame) -> DataFrame:
-    """Add score = u_weighted_answers_rate + q_weighted_answers_rate (each 0 when absent) to pairs."""
+def additive_scores(pairs: DataFrame, inv: DataFrame, taken_from: DataFrame) -> DataFrame:
+    """Add score = u_weighted_answers_rate + q_weighted_answers_rate (each 0 when absent) to pairs.
+
+    ``taken_from`` has the rows that the pairs are the distinct ones of. Hot keys are
+    counted there, so the pairs are computed once.
+    """
     users = user_answer_stats(inv)
     questions = question_answer_stats(inv)
-    out = salted_join(pairs, users.select("u_id", "u_weighted_answers_rate"), "u_id", "left", hot=keys_by_frequency(pairs, "u_id"), spread_by=["q_id"])
-    out = salted_join(out, questions.select("q_id", "q_weighted_answers_rate"), "q_id", "left", hot=keys_by_frequency(pairs, "q_id"), spread_by=["u_id"])
+    if taken_from is inv:
+        hot_users, hot_questions = frequent_keys(users, "u_id", "invited_count"), frequent_keys(questions, "q_id", "invited_users")
+    else:
+        hot_users, hot_questions = keys_by_frequency(taken_from, "u_id"), keys_by_frequency(taken_from, "q_id")
+    out = salted_join(pairs, users.select("u_id", "u_weighted_answers_rate"), "u_id", "left", hot=hot_users, spread_by=["q_id"])
+    out = salted_join(out, questions.select("q_id", "q_weighted_answers_rate"), "q_id", "left", hot=hot_questions, spread_by=["u_id"])
     score: Column = fill_zero(F.col("u_weighted_answers_rate")) + fill_zero(F.col("q_weighted_answers_rate"))
     return out.withColumn("score", score).drop("u_weighted_answers_rate", "q_weighted_answers_rate")
 
 
 def lists_by_additive_score(inv: DataFrame) -> DataFrame:
     """(q_id, u_id, score, rel, pos): each question's invited experts ordered by the additive score."""
-    scored = additive_scores(invited_pairs(inv), inv)
+    scored = additive_scores(invited_pairs(inv), inv, taken_from=inv)
     return rank_within_groups(scored, "q_id", score_order("score", "u_id"))
 
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askroute.functions.columns import fill_zero
+from askroute.functions.columns import fill_zero, rate_weighted
 from askroute.operators import embeddings, features, models, profiles, tags
 from askroute.operators.joins import frequent_keys, salted_join
 from askroute.operators.ranking import rank_within_groups, score_order
-from askroute.session import cut_lineage, keep, run_concurrently
+from askroute.session import cut_lineage, fresh_path, keep, run_concurrently
 from askroute.sources import sinks
 
 
@@ -27,12 +28,18 @@ def feature_rows(
     questions: DataFrame,
     with_tag_answers: bool = False,
     similarity: DataFrame | None = None,
+    rates: features.RateTables | None = None,
+    from_history: bool = False,
 ) -> DataFrame:
-    """Add the filled base features (and lblc / similarity on request) to rows carrying q_id and u_id."""
+    """Add the filled base features (and lblc / similarity on request) to rows carrying q_id and u_id.
+
+    ``rates`` are stored statistics of the history, if there are any; ``from_history``
+    says that the rows are those of the history.
+    """
     out = rows
     if with_tag_answers:
         out = tags.attach_tag_answers(out, inv, questions)
-    out = features.attach_rate_features(out, inv, questions)
+    out = features.attach_rate_features(out, rates or features.rate_tables(inv, questions), from_history)
     out = features.fill_feature_defaults(out)
     if similarity is not None:
         out = out.join(similarity.select("q_id", "u_id", features.SIMILARITY), ["q_id", "u_id"], "left").withColumn(
@@ -77,14 +84,17 @@ def run_pipeline(
     if needs_sim and similarity is None:
         raise ValueError("this preset needs a pair similarity table")
     base = out_dir.rstrip("/")
-    paths = {k: f"{base}/{k}" for k in ("train", "candidates", "libsvm", "folds", "predictions", "audit")}
+    paths = {k: f"{base}/{k}" for k in ("train", "candidates", "libsvm", "folds", "predictions", "audit", "expert_rates", "question_rates")}
+    # Counted once, for training rows, candidates and the search for hot keys alike.
+    counted = features.rate_tables(inv, questions)
+    rates = features.RateTables(_written(counted.users, paths["expert_rates"]), _written(counted.questions, paths["question_rates"]))
     train_rows = inv.where(F.col("label").isNotNull()).select("label", "u_id", "q_id")
     train = _written(
-        feature_rows(train_rows, inv, questions, needs_tags, similarity if needs_sim else None), paths["train"]
+        feature_rows(train_rows, inv, questions, needs_tags, similarity if needs_sim else None, rates, from_history=True), paths["train"]
     )
     cand_rows = requests.select("q_id", "u_id", "request_set")
     cand = _written(
-        feature_rows(cand_rows, inv, questions, needs_tags, similarity if needs_sim else None), paths["candidates"]
+        feature_rows(cand_rows, inv, questions, needs_tags, similarity if needs_sim else None, rates), paths["candidates"]
     )
     sinks.write_libsvm(train, cols, paths["libsvm"])
     # The final fit does not depend on the fold fits: run them side by side.
@@ -137,59 +147,52 @@ def compare_presets(train: DataFrame, presets: Sequence[str], folds: int = 5) ->
     return out
 
 
-def _per_fold_counts(rows: DataFrame, key: str, folds: int) -> DataFrame:
-    """Per key: total rows and answers, and each fold's rows and answers, as columns."""
-    per = rows.groupBy(key, "fold").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("a"))
-    aggs = [F.sum("n").alias(f"{key}_n"), F.sum("a").alias(f"{key}_a")]
-    for f in range(folds):
-        aggs.append(F.sum(F.when(F.col("fold") == f, F.col("n")).otherwise(0)).alias(f"{key}_n{f}"))
-        aggs.append(F.sum(F.when(F.col("fold") == f, F.col("a")).otherwise(0)).alias(f"{key}_a{f}"))
-    return per.groupBy(key).agg(*aggs)
-
-
-def _weighted_without(key: str, f: int):
-    n = F.col(f"{key}_n") - F.col(f"{key}_n{f}")
-    a = F.col(f"{key}_a") - F.col(f"{key}_a{f}")
-    return F.when(a > 0, a.cast("double") / n.cast("double") * F.ln(n.cast("double"))).otherwise(F.lit(0.0))
+def _counts_by_fold(rows: DataFrame, key: str, folds: int) -> DataFrame:
+    """Per key: each fold's rows and answers, as two arrays. NULL labels count as rows."""
+    name = key[0]
+    count = [F.count_if(F.col("fold") == f) for f in range(folds)]
+    answered = [F.count_if((F.col("fold") == f) & (F.col("label") == 1)) for f in range(folds)]
+    return rows.groupBy(key).agg(F.array(*count).alias(f"{name}_rows"), F.array(*answered).alias(f"{name}_answers"), F.count(F.lit(1)).alias("n"))
 
 
 LEAKAGE_FREE_COLUMNS = ("u_weighted_answers_rate", "q_weighted_answers_rate", "log_q_answers")
 
 
 def fold_feature_table(inv: DataFrame, questions: DataFrame, folds: int = 5) -> DataFrame:
-    """Labelled rows with ids, label, fold, log_q_answers and, per fold f, rates counted without fold f.
+    """Labelled rows with ids, label, fold, log_q_answers and the history's counts by fold of both ids.
 
-    One pass counts rows and answers per (key, fold); the statistics without
-    fold f are totals minus fold f, so all fold feature sets come from one join.
+    One pass counts all history rows by key and fold. Whatever folds are left out, the
+    statistics are sums over the others, so all feature sets come from one join.
     """
-    rows = inv.where(F.col("label").isNotNull()).select("q_id", "u_id", F.col("label").cast("double").alias("label"))
-    rows = rows.withColumn("fold", models.fold_column(folds))
-    u = _per_fold_counts(rows, "u_id", folds)
-    q = _per_fold_counts(rows, "q_id", folds)
+    rows = inv.select("q_id", "u_id", F.col("label").cast("double").alias("label")).withColumn("fold", models.fold_column(folds))
+    u, q = _counts_by_fold(rows, "u_id", folds), _counts_by_fold(rows, "q_id", folds)
     logs = questions.select("q_id", fill_zero(F.when(F.col("q_answers") > 0, F.ln(F.col("q_answers").cast("double")))).alias("log_q_answers"))
-    hot_u = frequent_keys(u, "u_id", "u_id_n")
-    hot_q = frequent_keys(q, "q_id", "q_id_n")
-    wide = salted_join(rows, u, "u_id", "left", hot=hot_u, spread_by=["q_id"])
-    wide = salted_join(wide, q, "q_id", "left", hot=hot_q, spread_by=["u_id"])
-    wide = salted_join(wide, logs, "q_id", "left", hot=hot_q, spread_by=["u_id"])
-    for f in range(folds):
-        wide = wide.withColumn(f"u_w{f}", _weighted_without("u_id", f)).withColumn(f"q_w{f}", _weighted_without("q_id", f))
-    wide = wide.withColumn("log_q_answers", fill_zero(F.col("log_q_answers")))
-    return wide.select(
-        "q_id", "u_id", "fold", "label", "log_q_answers", *[f"u_w{f}" for f in range(folds)], *[f"q_w{f}" for f in range(folds)]
-    )
+    hot_q = frequent_keys(q, "q_id", "n")
+    wide = salted_join(rows.where(F.col("label").isNotNull()), u.drop("n"), "u_id", "left", hot=frequent_keys(u, "u_id", "n"), spread_by=["q_id"])
+    wide = salted_join(wide, q.drop("n").join(logs, "q_id", "left"), "q_id", "left", hot=hot_q, spread_by=["u_id"])
+    return wide.withColumn("log_q_answers", fill_zero(F.col("log_q_answers")))
+
+
+def _outside(counts: str, f: int) -> Column:
+    """Sum of counts by fold over the folds that are neither ``f`` nor the row's own."""
+    own = F.when(F.col("fold") != f, F.get(F.col(counts), F.col("fold"))).otherwise(F.lit(0))
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n) - F.get(F.col(counts), F.lit(f)) - own
 
 
 def fold_view(table: DataFrame, f: int) -> DataFrame:
-    """The rows of a fold feature table with the rate features that leave fold f out."""
+    """The rows of a fold feature table with features for a model that is fitted without fold ``f``.
+
+    Rates of a row of fold ``f`` count the rows of all other folds, those of a training
+    row the rows outside both ``f`` and its own fold. So no row sees its own label, and
+    training rows are described as new ones will be.
+    """
+
+    def weighted(name: str) -> Column:
+        _, rate = rate_weighted(_outside(f"{name}_answers", f), _outside(f"{name}_rows", f))
+        return fill_zero(rate)
+
     return table.select(
-        "q_id",
-        "u_id",
-        "fold",
-        "label",
-        F.col(f"u_w{f}").alias("u_weighted_answers_rate"),
-        F.col(f"q_w{f}").alias("q_weighted_answers_rate"),
-        "log_q_answers",
+        "q_id", "u_id", "fold", "label", weighted("u").alias("u_weighted_answers_rate"), weighted("q").alias("q_weighted_answers_rate"), "log_q_answers"
     )
 
 
@@ -198,23 +201,30 @@ def _check_leakage_free(cols: Sequence[str]) -> None:
         raise ValueError(f"leakage-free folds support {sorted(LEAKAGE_FREE_COLUMNS)}")
 
 
-def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] = features.PRESETS["core"], folds: int = 5) -> DataFrame:
-    """Five-fold accuracy where fold f's rate features come only from the other folds' rows."""
+def held_out_probabilities(inv: DataFrame, questions: DataFrame, cols: Sequence[str] = features.PRESETS["core"], folds: int = 5) -> DataFrame:
+    """(q_id, u_id, fold, label, probability): every labelled row scored by the model that was fitted without its fold.
+
+    Written once to the shared work folder, so accuracy, calibration and other reports
+    read the same scores.
+    """
     _check_leakage_free(cols)
     data = keep(fold_feature_table(inv, questions, folds))
 
     def held_out(f: int) -> DataFrame:
         view = fold_view(data, f)
         model = models.train_logistic(view.where(F.col("fold") != f), list(cols))
-        return models.held_out_predictions(model, view.where(F.col("fold") == f)).select("fold", "label", "predicted")
+        return models.positive_probability(model, view.where(F.col("fold") == f)).select("q_id", "u_id", "fold", "label", "probability")
 
     parts = run_concurrently(inv.sparkSession, [lambda f=f: held_out(f) for f in range(folds)])
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    result = cut_lineage(models.fold_accuracy(scored))
+    scored = _written(reduce(DataFrame.unionByName, parts), fresh_path(inv.sparkSession, "held_out_probabilities"))
     data.unpersist()
-    return result
+    return scored
+
+
+def leakage_free_cv(inv: DataFrame, questions: DataFrame, cols: Sequence[str] = features.PRESETS["core"], folds: int = 5) -> DataFrame:
+    """Five-fold accuracy where no row's features, in training or in the held-out fold, count its own label."""
+    scored = held_out_probabilities(inv, questions, cols, folds)
+    return models.fold_accuracy(scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("double")))
 
 
 def holdout_ranked_lists(
@@ -227,9 +237,9 @@ def holdout_ranked_lists(
     """(q_id, u_id, score, rel, pos): each question's held-out experts ranked by a model that never saw them.
 
     The held-out pairs are one pair-hashed fold of the labelled history. The
-    logistic model is fitted on the other folds, and every rate feature (for
-    training and held-out rows alike) is counted without the held-out fold, so
-    no held-out label reaches the model. rel is the pair's largest label.
+    logistic model is fitted on the other folds. Every rate feature is counted
+    without the held-out fold, and for a training row also without its own fold,
+    so no held-out label reaches the model and no row sees its own. rel is the pair's largest label.
     """
     _check_leakage_free(cols)
     if not 0 <= holdout < folds:

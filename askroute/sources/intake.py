@@ -169,10 +169,9 @@ def load_candidates(classified: DataFrame) -> DataFrame:
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
-    """Rejected lines with where they came from and why."""
-    return classified.where(~F.col("accepted") & ~F.col("is_header")).select(
-        "drop_id", "line_no", "file_kind", "received_at", "line", "reason"
-    )
+    """Rejected lines with where they came from (also the file, for lines read by path) and why."""
+    known = [c for c in ("file", "drop_id", "line_no", "file_kind", "received_at", "line", "reason") if c in classified.columns]
+    return classified.where(~F.col("accepted") & ~F.col("is_header")).select(*known)
 
 
 def intake_summary(classified: DataFrame) -> DataFrame:

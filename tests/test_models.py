@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from askroute.operators import embeddings, features, models
+from askroute.operators import embeddings, features, metrics, models
 from askroute.plans import jobs, pipeline
 from askroute.session import run_concurrently
 from askroute.sources import sinks, tables
@@ -81,6 +82,42 @@ def test_leakage_free_folds(spark):
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in cv)
 
 
+def test_fold_features_leave_out_the_held_out_fold_and_the_rows_own(spark):
+    rng = np.random.default_rng(2)
+    rows = [(f"q{rng.integers(6)}", f"u{rng.integers(9)}", [0, 1, 1, None][rng.integers(4)]) for _ in range(300)]
+    questions = spark.createDataFrame([("q0", 7), ("q1", 0), ("q2", None)], "q_id string, q_answers long")
+    inv = spark.createDataFrame(rows, "q_id string, u_id string, label int")
+    fold = {(r["q_id"], r["u_id"]): r["fold"] for r in inv.select("q_id", "u_id", models.fold_column(5).alias("fold")).collect()}
+    table = pipeline.fold_feature_table(inv, questions)
+
+    def rate(key, value, out):
+        counted = [r[2] for r in rows if r[key] == value and fold[r[:2]] not in out]
+        answered = counted.count(1)
+        return answered / len(counted) * math.log(len(counted)) if answered else 0.0
+
+    for f in range(5):
+        got = sorted(tuple(r) for r in pipeline.fold_view(table, f).collect())
+        want = sorted(
+            (q, u, fold[q, u], float(label), rate(1, u, {f, fold[q, u]}), rate(0, q, {f, fold[q, u]}), math.log(7) if q == "q0" else 0.0)
+            for q, u, label in rows
+            if label is not None
+        )
+        assert [r[:4] for r in got] == [r[:4] for r in want]
+        assert np.allclose([r[4:] for r in got], [r[4:] for r in want])
+
+
+def test_calibration_bands_add_up_to_all_labelled_rows(spark):
+    folder = data_dir("sf0.01")
+    labelled = tables.history(spark, folder).where("label is not null")
+    total, answered = labelled.agg(F.count(F.lit(1)), F.sum("label")).first()
+    bands = jobs.calibration_report(spark, folder).collect()
+    assert sum(r["rows"] for r in bands) == total
+    assert all(r["band"] / 10 <= r["mean_probability"] <= (r["band"] + 1) / 10 for r in bands)
+    assert sum(r["rows"] * r["answer_rate"] for r in bands) == pytest.approx(answered)
+    edges = spark.createDataFrame([(p, 1) for p in (0.0, 0.1, 0.3, 0.7, 0.9999, 1.0)], "probability double, label int")
+    assert {r["band"]: r["rows"] for r in metrics.calibration(edges).collect()} == {0: 1, 1: 1, 3: 1, 7: 1, 9: 2}
+
+
 @pytest.mark.parametrize("job", [jobs.train_decision_tree, jobs.train_random_forest, jobs.score_pairs])
 def test_probabilities_cover_every_request_row(spark, job):
     folder = data_dir("sf0.01")

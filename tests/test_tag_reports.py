@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from askroute.operators import diagnostics, tags
-from askroute.operators.joins import keys_by_frequency, salted_join
+from askroute.operators.joins import keys_by_frequency, salted_join, salted_side
 from askroute.plans import jobs
 from askroute.sources import sinks
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -44,6 +44,23 @@ def test_every_key_above_an_even_share_is_spread(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.parametrize("partitions", [8, 64, 200])
+def test_copies_of_the_small_side_follow_the_rows_of_a_key(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        # Key 0 has half of all rows, 199 others share the rest evenly.
+        fact = spark.range(19_900 * 2).selectExpr("if(id % 2 = 0, 0, 1 + (id div 2) % 199) as k", "id as v")
+        side = spark.range(200).selectExpr("id as k", "id * 2 as w")
+        hot = keys_by_frequency(fact, "k")
+        copies = {r["k"]: r["count"] for r in salted_side(side, "k", hot).groupBy("k").count().collect()}
+        added = sum(copies.values()) - len(copies)
+        assert added < 2 * partitions and copies[0] >= partitions // 2 and set(copies) == set(range(200))
+        assert salted_join(fact, side, "k", hot=hot, spread_by=["v"]).where("w = 2 * k").count() == fact.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_sparse_libsvm_lines_fill_their_gaps(spark):
     lines = spark.createDataFrame([("1.0 3:0.5 0:2.0 9:7.0 ",), ("0.0 ",), ("0.0 0:1 1:2 2:3 3:4 4:5",)], "value string")
     got = [tuple(r) for r in sinks.parse_libsvm(lines, 5).collect()]
