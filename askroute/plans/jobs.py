@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.functions.columns import sigmoid
-from askroute.operators import diagnostics, embeddings, features, knn, metrics, models, profiles, stats, tags, upsert
+from askroute.operators import diagnostics, embeddings, features, knn, metrics, models, profiles, stats, suggestions, tags, upsert
 from askroute.operators.ranking import rank_candidates as rank_by_score
 from askroute.plans import lists
 from askroute.plans.ingest import ingest_intake, load_kind
@@ -24,6 +24,7 @@ from askroute.plans.pipeline import (
     holdout_ranked_lists,
     leakage_free_cv,
     learned_similarity,
+    run_on_heuristics,
     run_pipeline,
 )
 from askroute.session import fresh_path
@@ -265,6 +266,11 @@ def rank_top5_invitees(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_new_invitees(spark: SparkSession, folder: str) -> DataFrame:
+    """Five further experts for every question, out of those who follow its tag and weren't invited."""
+    return suggestions.new_invitees(tables.questions(spark, folder), tables.experts(spark, folder), _history(spark, folder))
+
+
 def _share_lists(spark, folder):
     return lists.lists_by_answer_share(_history(spark, folder))
 
@@ -466,6 +472,12 @@ def train_and_predict(spark: SparkSession, folder: str) -> DataFrame:
     return result.predictions
 
 
+def heuristic_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer probabilities from the features of tags and answering activity."""
+    requests, experts = tables.requests(spark, folder), tables.experts(spark, folder)
+    return run_on_heuristics(_history(spark, folder), requests, experts, tables.questions(spark, folder), fresh_path(spark, "run")).predictions
+
+
 def tagged_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
     result = run_pipeline(
         tables.history(spark, folder),

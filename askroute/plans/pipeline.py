@@ -63,6 +63,26 @@ class RunResult:
     paths: dict[str, str]
 
 
+def fit_and_score(train: DataFrame, cand: DataFrame, cols: list[str], paths: dict[str, str], zero_low: bool = False, folds: int = 5) -> RunResult:
+    """Fit on stored training features, score stored candidate features and write every output of a run to ``paths``."""
+    sinks.write_libsvm(train, cols, paths["libsvm"])
+    # The final fit does not depend on the fold fits: run them side by side.
+    fold_scores, model = run_concurrently(
+        train.sparkSession,
+        [
+            lambda: _written(models.cross_validate(train, cols, models.train_logistic, folds), paths["folds"]),
+            lambda: models.train_logistic(train, cols),
+        ]
+    )
+    scored = models.positive_probability(model, cand)
+    if zero_low:
+        scored = features.zero_low_scores(scored)
+    sinks.write_predictions(scored, paths["predictions"])
+    sinks.write_training_audit(models.positive_probability(model, train), cols, paths["audit"])
+    predictions = scored.select(F.col("q_id").alias("qid"), F.col("u_id").alias("uid"), F.col("probability").alias("label"))
+    return RunResult(predictions, fold_scores, models.logistic_terms(model, cols), paths)
+
+
 def run_pipeline(
     inv: DataFrame,
     requests: DataFrame,
@@ -96,22 +116,15 @@ def run_pipeline(
     cand = _written(
         feature_rows(cand_rows, inv, questions, needs_tags, similarity if needs_sim else None, rates), paths["candidates"]
     )
-    sinks.write_libsvm(train, cols, paths["libsvm"])
-    # The final fit does not depend on the fold fits: run them side by side.
-    fold_scores, model = run_concurrently(
-        train.sparkSession,
-        [
-            lambda: _written(models.cross_validate(train, cols, models.train_logistic, folds), paths["folds"]),
-            lambda: models.train_logistic(train, cols),
-        ]
-    )
-    scored = models.positive_probability(model, cand)
-    if zero_low:
-        scored = features.zero_low_scores(scored)
-    sinks.write_predictions(scored, paths["predictions"])
-    sinks.write_training_audit(models.positive_probability(model, train), cols, paths["audit"])
-    predictions = scored.select(F.col("q_id").alias("qid"), F.col("u_id").alias("uid"), F.col("probability").alias("label"))
-    return RunResult(predictions, fold_scores, models.logistic_terms(model, cols), paths)
+    return fit_and_score(train, cand, cols, paths, zero_low, folds)
+
+
+def run_on_heuristics(inv: DataFrame, requests: DataFrame, experts: DataFrame, questions: DataFrame, out_dir: str) -> RunResult:
+    """Fit L2 logistic regression on the tag and activity features and score every request row."""
+    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("train", "candidates", "libsvm", "folds", "predictions", "audit")}
+    train = tags.labelled_heuristic_features(inv, experts, questions).select("q_id", "u_id", *tags.HEURISTIC_SLOTS, F.col("label").cast("double").alias("label"))
+    cand = tags.heuristic_features(requests, inv, experts, questions)
+    return fit_and_score(_written(train, paths["train"]), _written(cand, paths["candidates"]), tags.HEURISTIC_SLOTS, paths)
 
 
 MODEL_FAMILIES = {
