@@ -4,13 +4,15 @@ Every distinct set of word shingles gets one signature from a single hash pass:
 hash range is cut into bins, each bin keeps its smallest hash, and an empty bin copies
 the bin that a fixed random probe sequence finds first (optimal densification).
 Signatures are banded into buckets. Within a bucket, members are compared only with a
-few hubs, so a bucket of n members gives at most a small multiple of n candidates,
-never all pairs. The candidates are then confirmed on the full shingle sets.
+hub, so a bucket of n members gives n candidates, not all pairs. The candidates are
+then confirmed on the full shingle sets.
 
 A hub is the member that shares the most buckets, with the largest ones counting
 most: in a family of edited copies that is the least edited one, which is similar to
-every member that is similar to any. Members that match no hub elect new hubs among
-themselves until a round finds no further link.
+most members that are similar to any. A used hub leaves its bucket, and the others go on
+with new hubs, more of them each round, until all members left are in one component.
+Members of one component are never compared, so a family of copies is settled at once,
+and no link between two components is lost.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from askroute.llm import text as tx
 from askroute.llm.common import connected_components, key_filter, may_hold, read, stored
@@ -30,6 +34,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS = 36
 ROWS = 6
+#: Every round has so many times more hubs in a bucket than the one before.
+MORE_HUBS = 4
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,33 +116,80 @@ def sketches(docs: DataFrame, words: int = SHINGLE_WORDS, bands: int = BANDS, ro
     )
 
 
+def _parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of bits per set: whether an odd number of its shingles falls on each bit.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    n = len(bounds) - 1
+    place = np.repeat(np.arange(n), np.diff(bounds)) * PARITY_BITS + (tx.mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=n * PARITY_BITS).reshape(n, PARITY_BITS) & 1 == 1, axis=1)
+
+
 def _shingles_of(docs: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.chunks(batch):
                 shingles, bounds = shingle_sets(part.column("text"), words)
-                yield pa.record_batch({"id": part.column("doc_id"), "shingles": tx.lists(shingles.view(np.int64), bounds)})
+                bits = pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARITY_BITS // 8), part.num_rows, [None, pa.py_buffer(_parity_bits(shingles, bounds))])
+                yield pa.record_batch(
+                    {
+                        "id": part.column("doc_id"),
+                        "size": pa.array(np.diff(bounds).astype(np.int64)),
+                        "bits": bits.cast(pa.binary()),
+                        "shingles": tx.lists(shingles.view(np.int64), bounds),
+                    }
+                )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sets, "id long, size long, bits binary, shingles array<long>")
 
 
-def _star_edges(members: DataFrame) -> DataFrame:
-    """Candidates (id, hub) from rows (bucket, id, weight): every member of a bucket with its hub."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("hub"), F.count(F.lit(1)).alias("n"))
-    hubs = hubs.where("n > 1").select("bucket", (-F.col("hub.id")).alias("hub"))
-    return members.join(hubs, "bucket").where("id <> hub").select("id", "hub").distinct()
+@F.pandas_udf(T.LongType())
+def _different_bits(a: pd.Series, b: pd.Series) -> pd.Series:
+    x, y = (np.frombuffer(b"".join(c), dtype=np.uint64).reshape(len(c), -1) for c in (a, b))
+    return pd.Series(np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64))
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs (id, hub) whose full shingle sets are similar enough."""
+    """The candidate pairs (id, hub) whose full shingle sets are similar enough, with their other columns."""
+
+    def both(pairs: DataFrame, *columns: str) -> DataFrame:
+        of_hub = sets.select(F.col("id").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in columns])
+        return pairs.join(of_hub, "hub").join(sets.select("id", *columns), "id")
+
+    # Sizes and bits rule most unlike pairs out before any full set is moved.
+    total = F.col("size") + F.col("hub_size")
+    sized = both(candidates, "size", "bits").where(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+    likely = sized.where((100 + percent) * _different_bits("bits", "hub_bits") <= (100 - percent) * total).select(*candidates.columns)
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     union = F.size("shingles") + F.size("hub_shingles") - shared
-    return (
-        candidates.join(sets, "id")
-        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-        .where(100 * shared >= percent * union)
-        .select("id", "hub")
-    )
+    return both(stored(likely, "near-duplicate-candidates"), "shingles").where(100 * shared >= percent * union).select(*candidates.columns)
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (id, hub) that join all similar members of every bucket, from rows (bucket, id, weight)."""
+    found, hubs = None, 1
+    open_ = members.withColumn("component", F.col("id"))
+    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
+    while True:
+        chosen = open_.withColumn("turn", F.row_number().over(by_weight)).where(F.col("turn") <= hubs)
+        chosen = stored(chosen.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), "turn"), "near-duplicate-hubs")
+        # Of two hubs of a bucket, the later one is compared with the earlier.
+        turns = open_.join(chosen.select("bucket", F.col("hub").alias("id"), F.col("turn").alias("own_turn")), ["bucket", "id"], "left")
+        met = turns.join(chosen, "bucket").where("component <> hub_component and (own_turn is null or own_turn > turn)")
+        new = stored(_confirmed(met.select("id", "hub", "component", "hub_component").distinct(), sets, percent), "near-duplicate-links")
+        found = new.select("id", "hub") if found is None else found.unionAll(new.select("id", "hub"))
+        open_ = turns.where("own_turn is null").select("bucket", "id", "weight", "component")
+        if not new.isEmpty():
+            joined = connected_components(new.select(F.col("component").alias("a"), F.col("hub_component").alias("b")))
+            joined = joined.select(F.col("id").alias("component"), F.col("component").alias("now"))
+            open_ = open_.join(joined, "component", "left").select("bucket", "id", "weight", F.coalesce("now", "component").alias("component"))
+        open_ = stored(open_, "near-duplicate-members")
+        unsettled = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        open_ = stored(open_.join(unsettled.select("bucket"), "bucket"), "near-duplicate-members")
+        if open_.isEmpty():
+            return found
+        hubs *= MORE_HUBS
 
 
 def near_duplicate_groups(
@@ -167,17 +221,10 @@ def near_duplicate_groups(
     # Texts are hashed again only where a bucket has company, and never shuffled.
     asked = docs.select(F.col("doc_id").cast("long"), "text").where(may_hold(key_filter(members.select("id")), "doc_id"))
     sets = stored(_shingles_of(asked, words), "near-duplicate-sets")
-    links = None
-    while True:
-        new = stored(_confirmed(_star_edges(members), sets, percent), "near-duplicate-links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionAll(new)
-        linked = new.select("id").unionAll(new.select(F.col("hub").alias("id"))).distinct()
-        members = stored(members.join(linked, "id", "left_anti"), "near-duplicate-members")
+    links = _links(members, sets, percent)
 
     copies = full.join(same.select("mark1", "mark2", "id"), ["mark1", "mark2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
-    edges = copies if links is None else copies.unionAll(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    edges = copies.unionAll(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     labels = connected_components(edges)
     component = F.coalesce("component", "doc_id")
     return (

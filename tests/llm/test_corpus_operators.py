@@ -53,6 +53,51 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def _components(sets: list[set], percent: int) -> set[frozenset[int]]:
+    """Groups of sets that hang together by similar pairs, from all pairs."""
+    root = list(range(len(sets)))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if 100 * shared >= percent * (len(a) + len(sets[j]) - shared):
+                root[find(i)] = find(j)
+    groups = {}
+    for i in range(len(sets)):
+        groups.setdefault(find(i), set()).add(i)
+    return {frozenset(g) for g in groups.values()}
+
+
+def _edited_copies(base: list[str], copies: int, edits: int, shared: int, rng: np.random.Generator) -> list[list[str]]:
+    """Made-up copies of one text with single edits each; the first ``shared`` pairs of copies have one edit in common."""
+    out = []
+    for k in range(copies):
+        text = list(base)
+        for e, place in enumerate(rng.choice(len(base), edits, replace=False)):
+            text[place] = chr(0x4E00 + (k * edits + e) % 20000)
+        out.append(text)
+    for k in range(shared):
+        place = rng.integers(len(base))
+        out[2 * k][place] = out[2 * k + 1][place] = chr(0x3400 + k)
+    return out
+
+
+def test_a_family_of_edited_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(17)
+    texts = _edited_copies([f"w{i}" for i in range(400)], 300, 4, 100, rng)
+    want = _components([{tuple(t[i : i + 5]) for i in range(396)} for t in texts], 85)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    groups = {}
+    for r in near_duplicates.near_duplicate_groups(docs).collect():
+        groups.setdefault(r["component_id"], set()).add(r["doc_id"])
+    assert {frozenset(g) for g in groups.values()} == want and len(want) < 200
+
+
 def test_training_documents_share_less_than_80_percent(spark):
     words = [f"w{i}" for i in range(100)]
     edited = ["edit" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
