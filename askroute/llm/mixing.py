@@ -130,16 +130,13 @@ def mix_report(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeat
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """The mixed corpus itself: rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    """The mixed corpus itself: rows of ``docs`` with all their columns, whatever their names, each as often as the mix takes it."""
     _, plan = mixing_plan(docs, weights, max_repeats, seed)
-    plan = plan.select(F.col("source").alias("_mix_source"), F.struct("repeats", "cut", "tied_share", "tied_rows").alias("_mix"))
-    placed = docs.withColumn("_mix_position", hash_position(seed)).join(plan, F.expr("source <=> _mix_source"))
-    taken = placed.select(*[F.col(f"`{c}`") for c in docs.columns], "_mix_position", "_mix.*").withColumn("_mix_copies", _copies("_mix_position"))
-    return (
-        taken.where("_mix_copies > 0")
-        .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    # The given columns travel as one, so their names can't clash with those of the plan.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "source", hash_position(seed).alias("position"))
+    taken = packed.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select("row", _copies("position").cast("int").alias("copies"))
+    repeated = taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

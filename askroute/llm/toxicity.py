@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,12 +148,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityModel | float:
-    """Train on (toxic 0 or 1, lower-case text). With one label only, its value is every document's score.
+    """Train on (toxic 0 or 1, text). With one label only, its value is every document's score.
 
     ``shift`` is added to the log-odds, to undo an uneven sampling of the labels.
     """
     texts: list[list[str]] = [[], []]
-    for label, value in sample:
+    for label, value in zip([label for label, _ in sample], pc.utf8_lower(pa.array([t for _, t in sample], pa.large_string())).to_pylist()):
         texts[int(label == 1)].append(value)
     if not texts[0] or not texts[1]:
         return 1.0 if texts[1] else 0.0
@@ -174,22 +175,22 @@ def fit_toxicity(sample: list[tuple[int, str]], shift: float = 0.0) -> ToxicityM
 def _with_scores(docs: DataFrame, labels: DataFrame, training_bytes: int) -> DataFrame:
     """The rows of ``docs`` with all their columns and their score as ``_toxicity``."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    taught = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).select("doc_id", F.lower("text").alias("text"))
+    taught = docs.where(fold("doc_id", HELD_OUT_FOLDS) != 0).select("doc_id", "text")
     sample, shares = labelled_sample(taught, known, "toxic", training_bytes)
-    model = fit_toxicity([(r["toxic"], r["text"]) for r in sample.collect()], prior_shift(shares))
+    # Spark gives the rows in any order; a fixed one makes reruns agree.
+    model = fit_toxicity(sorted((r["toxic"], r["text"]) for r in sample.collect()), prior_shift(shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not isinstance(model, float):
             model.open()
         for batch in batches:
-            for part in tx.chunks(batch, "_lower"):
-                texts = part.column("_lower")
-                values = np.full(len(texts), model) if isinstance(model, float) else model.scores(texts)
-                yield part.drop_columns(["_lower"]).append_column("_toxicity", pa.array(values))
+            for part in tx.chunks(batch):
+                texts = part.column("text")
+                values = np.full(len(texts), model) if isinstance(model, float) else model.scores(pc.utf8_lower(texts))
+                yield part.append_column("_toxicity", pa.array(values))
 
-    rows = docs.withColumn("_lower", F.lower("text"))
     schema = T.StructType([*docs.schema.fields, T.StructField("_toxicity", T.DoubleType())])
-    return rows.mapInArrow(score, schema)
+    return docs.mapInArrow(score, schema)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training_bytes: int = TRAINING_BYTES) -> DataFrame:

@@ -155,6 +155,18 @@ def test_shards_hold_every_row_once_and_grow_into_the_new_one_alone(docs):
     assert all(r["grown_shard"] in (r["shard"], 4) for r in got)
 
 
+def test_columns_of_any_name_pass_all_stages_unchanged(spark, labels, tmp_path):
+    names = "repeats cut tied_share tied_rows position copies row order bucket _bucket _order best before place _toxicity_ busy".split()
+    rows = [(i, t, "s", *[f"{n} {i}" for n in names]) for i, t in enumerate(_texts()[:12])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "not to be found in any text of these")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        got = stage(spark, docs, str(tmp_path))
+        assert {tuple(r)[: len(docs.columns)] for r in got.collect()} <= set(rows) and got.columns[: len(docs.columns)] == docs.columns, name
+        assert got.count() >= 10, name
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "word " * (1 + i % 7), ("a", "b", None)[i % 3]) for i in range(3000)] + [(5000, None, "empty")]
     got = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
