@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askroute.session import cut_lineage, fresh_path
@@ -96,3 +98,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = mark
     roots = now.select(F.col("b").alias("id")).unionAll(loops).distinct().join(now.select(F.col("a").alias("id")), "id", "left_anti")
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(roots.select("id", F.col("id").alias("component")))
+
+
+#: Every round has so many times more hubs in a bucket than the one before.
+MORE_HUBS = 4
+
+
+def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Links (id, hub) that join all similar members of every bucket, from rows (bucket, id, weight).
+
+    ``confirm`` keeps the rows of a table of candidates (id, hub, ...) that are similar.
+    In each round, the members of a bucket are compared with its hubs, those of the
+    largest weight. Then the hubs leave, and buckets whose other members hang together
+    are settled. Members of one component are never compared with each other.
+    """
+    found, hubs = None, 1
+    open_ = members.withColumn("component", F.col("id"))
+    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
+    while True:
+        chosen = open_.withColumn("turn", F.row_number().over(by_weight)).where(F.col("turn") <= hubs)
+        chosen = stored(chosen.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), "turn"), f"{name}-hubs")
+        # Of two hubs of a bucket, the later one is compared with the earlier.
+        turns = open_.join(chosen.select("bucket", F.col("hub").alias("id"), F.col("turn").alias("own_turn")), ["bucket", "id"], "left")
+        met = turns.join(chosen, "bucket").where("component <> hub_component and (own_turn is null or own_turn > turn)")
+        new = stored(confirm(met.select("id", "hub", "component", "hub_component").distinct()), f"{name}-links")
+        found = new.select("id", "hub") if found is None else found.unionAll(new.select("id", "hub"))
+        open_ = turns.where("own_turn is null").select("bucket", "id", "weight", "component")
+        if not new.isEmpty():
+            joined = connected_components(new.select(F.col("component").alias("a"), F.col("hub_component").alias("b")))
+            joined = joined.select(F.col("id").alias("component"), F.col("component").alias("now"))
+            open_ = open_.join(joined, "component", "left").select("bucket", "id", "weight", F.coalesce("now", "component").alias("component"))
+        open_ = stored(open_, f"{name}-members")
+        unsettled = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        open_ = stored(open_.join(unsettled.select("bucket"), "bucket"), f"{name}-members")
+        if open_.isEmpty():
+            return found
+        hubs *= MORE_HUBS

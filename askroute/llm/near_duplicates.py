@@ -22,20 +22,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.llm import text as tx
-from askroute.llm.common import connected_components, key_filter, may_hold, read, stored
+from askroute.llm.common import bucket_links, connected_components, key_filter, may_hold, read, stored
 
 SHINGLE_WORDS = 5
 #: Documents are linked when 100 * shared shingles >= this * all shingles of the two.
 SIMILARITY_PERCENT = 85
 BANDS = 36
 ROWS = 6
-#: Every round has so many times more hubs in a bucket than the one before.
-MORE_HUBS = 4
 PARITY_BITS = 1024
 
 
@@ -166,32 +164,6 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return both(stored(likely, "near-duplicate-candidates"), "shingles").where(100 * shared >= percent * union).select(*candidates.columns)
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (id, hub) that join all similar members of every bucket, from rows (bucket, id, weight)."""
-    found, hubs = None, 1
-    open_ = members.withColumn("component", F.col("id"))
-    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
-    while True:
-        chosen = open_.withColumn("turn", F.row_number().over(by_weight)).where(F.col("turn") <= hubs)
-        chosen = stored(chosen.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), "turn"), "near-duplicate-hubs")
-        # Of two hubs of a bucket, the later one is compared with the earlier.
-        turns = open_.join(chosen.select("bucket", F.col("hub").alias("id"), F.col("turn").alias("own_turn")), ["bucket", "id"], "left")
-        met = turns.join(chosen, "bucket").where("component <> hub_component and (own_turn is null or own_turn > turn)")
-        new = stored(_confirmed(met.select("id", "hub", "component", "hub_component").distinct(), sets, percent), "near-duplicate-links")
-        found = new.select("id", "hub") if found is None else found.unionAll(new.select("id", "hub"))
-        open_ = turns.where("own_turn is null").select("bucket", "id", "weight", "component")
-        if not new.isEmpty():
-            joined = connected_components(new.select(F.col("component").alias("a"), F.col("hub_component").alias("b")))
-            joined = joined.select(F.col("id").alias("component"), F.col("component").alias("now"))
-            open_ = open_.join(joined, "component", "left").select("bucket", "id", "weight", F.coalesce("now", "component").alias("component"))
-        open_ = stored(open_, "near-duplicate-members")
-        unsettled = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        open_ = stored(open_.join(unsettled.select("bucket"), "bucket"), "near-duplicate-members")
-        if open_.isEmpty():
-            return found
-        hubs *= MORE_HUBS
-
-
 def near_duplicate_groups(
     docs: DataFrame,
     percent: int = SIMILARITY_PERCENT,
@@ -221,7 +193,7 @@ def near_duplicate_groups(
     # Texts are hashed again only where a bucket has company, and never shuffled.
     asked = docs.select(F.col("doc_id").cast("long"), "text").where(may_hold(key_filter(members.select("id")), "doc_id"))
     sets = stored(_shingles_of(asked, words), "near-duplicate-sets")
-    links = _links(members, sets, percent)
+    links = bucket_links(members, lambda candidates: _confirmed(candidates, sets, percent), "near-duplicate")
 
     copies = full.join(same.select("mark1", "mark2", "id"), ["mark1", "mark2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
     edges = copies.unionAll(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))

@@ -216,6 +216,16 @@ def test_similar_lines_keep_the_first(spark):
     assert {(r["doc_id"], r["line_no"]) for r in got if not r["kept"]} == {(1, 2), (4, 0)}
 
 
+def test_edited_lines_keep_their_links(spark):
+    rng = np.random.default_rng(23)
+    texts = ["".join(t) for t in _edited_copies([chr(0x0100 + i) for i in range(346)], 200, 2, 60, rng)]
+    want = _components([{t[i : i + 12] for i in range(len(t) - 11)} for t in texts], 80)
+    groups = {}
+    for r in lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect():
+        groups.setdefault(r["component_id"], set()).add(r["doc_id"])
+    assert {frozenset(g) for g in groups.values()} == want and len(want) < 150
+
+
 def test_lines_without_blanks_count_whole(spark):
     # Made-up addresses and sentences: the first two of each kind only begin alike, the last two only end alike.
     address = "example.org/a/long/path/to/some/page/with/many/parts/and/a/name/at/the/end.html"
