@@ -104,33 +104,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
 MORE_HUBS = 4
 
 
-def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def with_own_elements(members: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Add ``size`` and ``own`` to members: elements of their set, and those that no other member has.
+
+    ``elements`` has (id, element), without repeats. Members with so many elements of their
+    own that no set can be similar to theirs are left out.
+    """
+    wanted = elements.join(members.select("id").distinct(), "id", "left_semi")
+    single = wanted.groupBy("element").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.max("id").alias("last"))
+    counts = single.where("n = 1").select("id", F.lit(1).alias("own"), F.lit(0).alias("size")).unionAll(wanted.select("id", F.lit(0), F.lit(1)))
+    sized = stored(counts.groupBy("id").agg(F.sum("own").alias("own"), F.sum("size").alias("size")), "own-elements")
+    # A similar set has at most 100 / percent times as many elements.
+    possible = percent * (100 + percent) * F.col("own") <= (100 - percent) * (100 + percent) * F.col("size")
+    return members.join(sized.where(possible), "id")
+
+
+def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], elements: DataFrame, percent: int, name: str) -> DataFrame:
     """Links (id, hub) that join all similar members of every bucket, from rows (bucket, id, weight).
 
-    ``confirm`` keeps the rows of a table of candidates (id, hub, ...) that are similar.
-    In each round, the members of a bucket are compared with its hubs, those of the
-    largest weight. Then the hubs leave, and buckets whose other members hang together
-    are settled. Members of one component are never compared with each other.
+    Members are sets, given by ``elements`` (id, element); two are similar if they share
+    ``percent`` of all their elements. ``confirm`` keeps the rows of a table of candidates
+    (id, hub, ...) that are. In each round, the members of a bucket are compared with its
+    hubs, those of the largest weight. Then the hubs leave, and buckets whose other members
+    hang together are settled. Members of one component are never compared with each
+    other, and after the first round neither are two that have too many elements of their own.
     """
     found, hubs = None, 1
-    open_ = members.withColumn("component", F.col("id"))
+    open_ = members.select("bucket", "id", "weight", F.col("id").alias("component"), F.lit(0).cast("long").alias("own"), F.lit(0).cast("long").alias("size"))
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
     while True:
         chosen = open_.withColumn("turn", F.row_number().over(by_weight)).where(F.col("turn") <= hubs)
-        chosen = stored(chosen.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), "turn"), f"{name}-hubs")
+        chosen = stored(chosen.select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"), F.col("own").alias("hub_own"), F.col("size").alias("hub_size"), "turn"), f"{name}-hubs")
         # Of two hubs of a bucket, the later one is compared with the earlier.
         turns = open_.join(chosen.select("bucket", F.col("hub").alias("id"), F.col("turn").alias("own_turn")), ["bucket", "id"], "left")
         met = turns.join(chosen, "bucket").where("component <> hub_component and (own_turn is null or own_turn > turn)")
+        # What each has alone is part of what they differ in.
+        met = met.where((100 + percent) * (F.col("own") + F.col("hub_own")) <= (100 - percent) * (F.col("size") + F.col("hub_size")))
         new = stored(confirm(met.select("id", "hub", "component", "hub_component").distinct()), f"{name}-links")
         found = new.select("id", "hub") if found is None else found.unionAll(new.select("id", "hub"))
-        open_ = turns.where("own_turn is null").select("bucket", "id", "weight", "component")
+        open_ = turns.where("own_turn is null").select("bucket", "id", "weight", "component", "own", "size")
         if not new.isEmpty():
             joined = connected_components(new.select(F.col("component").alias("a"), F.col("hub_component").alias("b")))
             joined = joined.select(F.col("id").alias("component"), F.col("component").alias("now"))
-            open_ = open_.join(joined, "component", "left").select("bucket", "id", "weight", F.coalesce("now", "component").alias("component"))
+            open_ = open_.join(joined, "component", "left").select("bucket", "id", "weight", F.coalesce("now", "component").alias("component"), "own", "size")
         open_ = stored(open_, f"{name}-members")
         unsettled = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         open_ = stored(open_.join(unsettled.select("bucket"), "bucket"), f"{name}-members")
         if open_.isEmpty():
             return found
+        if hubs == 1:
+            open_ = stored(with_own_elements(open_.drop("own", "size"), elements, percent), f"{name}-members")
         hubs *= MORE_HUBS

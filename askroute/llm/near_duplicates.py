@@ -193,7 +193,8 @@ def near_duplicate_groups(
     # Texts are hashed again only where a bucket has company, and never shuffled.
     asked = docs.select(F.col("doc_id").cast("long"), "text").where(may_hold(key_filter(members.select("id")), "doc_id"))
     sets = stored(_shingles_of(asked, words), "near-duplicate-sets")
-    links = bucket_links(members, lambda candidates: _confirmed(candidates, sets, percent), "near-duplicate")
+    elements = sets.select("id", F.explode("shingles").alias("element"))
+    links = bucket_links(members, lambda candidates: _confirmed(candidates, sets, percent), elements, percent, "near-duplicate")
 
     copies = full.join(same.select("mark1", "mark2", "id"), ["mark1", "mark2"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
     edges = copies.unionAll(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
