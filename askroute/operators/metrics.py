@@ -118,3 +118,14 @@ def calibration(scored: DataFrame, probability: str = "probability", label: str
         F.avg(probability).alias("mean_probability"),
         F.avg((F.col(label) == 1).cast("double")).alias("answer_rate"),
     )
+
+
+def fit_by_day(scored: DataFrame, day: Column, probability: str = "probability", label: str = "label") -> DataFrame:
+    """Per day: rows, the share with label 1, the mean probability given to them, and the mean log loss."""
+    of_truth = F.when(F.col(label) == 1, F.col(probability)).otherwise(1 - F.col(probability))
+    return scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col(label) == 1).cast("double")).alias("answer_rate"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(-F.ln(of_truth)).alias("log_loss"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from askroute.functions.columns import sigmoid
-from askroute.operators import diagnostics, embeddings, features, knn, metrics, models, profiles, stats, suggestions, tags, upsert
+from askroute.operators import as_of, assignment, diagnostics, embeddings, features, knn, metrics, models, profiles, stats, suggestions, tags, upsert
 from askroute.operators.ranking import rank_candidates as rank_by_score
 from askroute.plans import lists
 from askroute.plans.ingest import ingest_intake, load_kind
@@ -30,7 +30,7 @@ from askroute.plans.pipeline import (
 from askroute.session import fresh_path
 from askroute.sources import intake as intake_parsing
 from askroute.sources import catalog, sinks, tables
-from askroute.streaming import intake_stream
+from askroute.streaming import intake_stream, scoring
 
 CORE = features.PRESETS["core"]
 
@@ -614,6 +614,43 @@ def stream_profile_upserts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_candidate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer probability of every candidate line, scored batch by batch as lines arrive."""
+    scorer = fresh_path(spark, "scorer")
+    scoring.save_scorer(_history(spark, folder), tables.questions(spark, folder), scorer)
+    source, glob = tables.stream_source(spark, folder, tables.INTAKE)
+    return scoring.score_candidate_stream(
+        spark, scorer, source, fresh_path(spark, "scored_stream"), fresh_path(spark, "scored_stream_progress"), glob=glob
+    )
+
+
+# ---------------------------------------------- features as of a line's arrival
+
+
+def _rows_as_of(spark, folder):
+    wanted = tables.intake(spark, folder).where(F.col("file_kind").isin(intake_parsing.INVITED, intake_parsing.QUESTION_INFO))
+    classified = _write_parquet(intake_parsing.classify_lines(wanted), spark, "classified_lines")
+    return as_of.training_rows_as_of(classified, _history(spark, folder), tables.questions(spark, folder))
+
+
+def point_in_time_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write training rows of newly arrived invitations, with features as they were known then, and return them."""
+    return _write_parquet(_rows_as_of(spark, folder).drop("received_at"), spark, "point_in_time_rows")
+
+
+def model_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the answer model fits the invitations of each later day."""
+    model = models.train_logistic(_train(spark, folder), CORE)
+    return metrics.fit_by_day(models.positive_probability(model, _rows_as_of(spark, folder)), as_of.utc_day("received_at"))
+
+
+def assign_invitations(spark: SparkSession, folder: str) -> DataFrame:
+    """Invitations to send: the best requested pairs, with at most five per question and five per expert."""
+    requests = tables.requests(spark, folder).select("q_id", "u_id")
+    scored = lists.additive_scores(requests.distinct(), _history(spark, folder), taken_from=requests)
+    return assignment.assign_invitations(scored, per_question=5, per_expert=5)
+
+
 def knn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Share of answered invitations among the 10 training rows nearest to each distinct candidate pair."""
     train = _train(spark, folder).select("label", *CORE)

@@ -52,7 +52,7 @@ def read_intake_stream(
     return reader.parquet(source)
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
+def run_available(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -60,7 +60,7 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, register_path: str) -> DataFrame:
+def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, register_path: str) -> DataFrame:
     """Distinct lines of a batch that no earlier batch has registered, however late they come."""
     lines = intake.distinct_lines(batch)
     register = read_if_written(spark, register_path)
@@ -78,7 +78,7 @@ OUTPUT_TABLES = ("lines", "users", "questions", "invitations", "candidates", "qu
 def _batch_writer(out_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = _new_lines(spark, batch, batch_id, f"{out_dir}/lines")
+        lines = new_lines(spark, batch, batch_id, f"{out_dir}/lines")
         classified = intake.classify_lines(lines, dedupe=False).persist()
         outputs = {
             "lines": classified.select("drop_id", "line_no", "file_kind", "is_header", "accepted"),
@@ -105,7 +105,7 @@ def incremental_intake_load(
 ) -> DataFrame:
     """Process every available intake file, then return per-kind lines, accepted and rejected."""
     stream = read_intake_stream(spark, source, glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_batch_writer(out_dir)), checkpoint)
+    run_available(stream.writeStream.foreachBatch(_batch_writer(out_dir)), checkpoint)
     return intake_load_summary(spark, out_dir)
 
 
@@ -134,7 +134,7 @@ def _count_writer(out_dir: str, key: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         invited = batch.where(F.col("file_kind") == intake.INVITED)
-        lines = _new_lines(batch.sparkSession, invited, batch_id, f"{out_dir}/lines").persist()
+        lines = new_lines(batch.sparkSession, invited, batch_id, f"{out_dir}/lines").persist()
         counts = intake.load_invitations(intake.classify_lines(lines, dedupe=False)).groupBy(key).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("a")
         )
@@ -170,7 +170,7 @@ def stream_answer_stats(
 ) -> DataFrame:
     """Keep counts of streamed invitation lines per ``key`` up to date; return history + stream statistics."""
     stream = read_intake_stream(spark, source, glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_count_writer(out_dir, key)), checkpoint)
+    run_available(stream.writeStream.foreachBatch(_count_writer(out_dir, key)), checkpoint)
     return combined_answer_stats(spark, history, out_dir, key)
 
 
@@ -209,7 +209,7 @@ def stream_profile_upserts(
     cols = ["u_labels", "u_profile_words", "u_profile_chars", "drop_id", "line_no"]
     best = rows.groupBy("u_id").agg(F.max_by(F.struct(*cols), F.struct("drop_id", "line_no")).alias("v"))
     flat = best.select("u_id", *[F.col(f"v.{c}").alias(c) for c in cols])
-    _run(flat.writeStream.outputMode("update").foreachBatch(_state_writer(out_dir)), checkpoint)
+    run_available(flat.writeStream.outputMode("update").foreachBatch(_state_writer(out_dir)), checkpoint)
     return merged_profiles(spark, experts, out_dir)
 
 
