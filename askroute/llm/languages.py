@@ -124,8 +124,9 @@ def language_predictions(docs: DataFrame, training_bytes: int = TRAINING_BYTES)
                 if len(names) > 1:
                     total = np.zeros((part.num_rows, code.shape[1]))
                     some = sizes > 0
-                    if some.any():
-                        total[some] = np.add.reduceat(weights[buckets], bounds[:-1][some], axis=0)
+                    # One bit at a time, so that a very long text needs a few bytes for each of its own.
+                    for bit in range(code.shape[1] if some.any() else 0):
+                        total[some, bit] = np.add.reduceat(weights[:, bit][buckets], bounds[:-1][some], dtype=np.float64)
                     margins = total / np.maximum(sizes, 1)[:, None] * np.minimum(sizes, FULL_EVIDENCE)[:, None]
                     chance = decode(margins, code)
                 best = chance.argmax(axis=1)
