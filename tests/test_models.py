@@ -131,6 +131,25 @@ def test_probabilities_cover_every_request_row(spark, job):
     assert joined.where("k > 1").count() == 0
 
 
+def test_trees_grow_from_counts_that_stand_for_all_rows(spark, train, monkeypatch):
+    seen = []
+    for kind in (models.DecisionTreeClassifier, models.RandomForestClassifier):
+        fit = kind._fit
+        monkeypatch.setattr(kind, "_fit", lambda self, rows, fit=fit: seen.append(rows.agg(F.count(F.lit(1)), F.sum("rows")).first()) or fit(self, rows))
+    many = train.select("label", *CORE).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    models.train_decision_tree(many, CORE, max_depth=3)
+    models.train_random_forest(many, CORE, num_trees=2, max_depth=3)
+    assert [total for _, total in seen] == [pytest.approx(many.count())] * 2
+    assert seen[0][0] <= 2 * models.TREE_BINS ** len(CORE)
+    assert seen[1][0] <= models.BOOTSTRAP_PARTS + seen[0][0] < many.count()
+
+
+def test_tree_bins_separate_few_values_and_share_out_many():
+    assert models._bin_edges([0.0, 0.0, 1.0, 3.0]) == [-math.inf, 0.5, 2.0, math.inf]
+    assert models._bin_edges([2.0, 2.0]) == [-math.inf, math.inf]
+    assert len(models._bin_edges([float(i) for i in range(1001)])) == models.TREE_BINS + 1
+
+
 def test_svm_margin_orders_like_its_coefficients(spark):
     out = jobs.train_svm(spark, data_dir("sf0.01"))
     assert out.where(F.col("margin").isNull()).count() == 0
