@@ -41,7 +41,12 @@ def _assembler(cols: Sequence[str]) -> VectorAssembler:
 
 
 def _fit(estimator, df: DataFrame, cols: Sequence[str]) -> PipelineModel:
-    return Pipeline(stages=[_assembler(cols), estimator]).fit(df)
+    """Fit on the label and the features alone, kept meanwhile: estimators read their input several times."""
+    rows = keep(df.select("label", *cols))
+    try:
+        return Pipeline(stages=[_assembler(cols), estimator]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_logistic(df: DataFrame, cols: Sequence[str], reg: float = 0.001, max_iter: int = 1000, tol: float = 1e-12) -> PipelineModel:

@@ -150,6 +150,19 @@ def test_tree_bins_separate_few_values_and_share_out_many():
     assert len(models._bin_edges([float(i) for i in range(1001)])) == models.TREE_BINS + 1
 
 
+def test_a_fit_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def feature(i):
+        computed.add(1)
+        return float(i % 7)
+
+    rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("label"), feature("id").alias("x"))
+    models.train_logistic(rows, ["x"])
+    assert computed.value == 200
+
+
 def test_svm_margin_orders_like_its_coefficients(spark):
     out = jobs.train_svm(spark, data_dir("sf0.01"))
     assert out.where(F.col("margin").isNull()).count() == 0
