@@ -1,8 +1,8 @@
-"""Long lists of words are compared before anything else is joined."""
+"""Long lists of words are joined last, or compared before anything else is joined."""
 
 from __future__ import annotations
 
-from askroute.operators import tags
+from askroute.operators import embeddings, profiles, tags
 from askroute.sources import tables
 from tests.conftest import data_dir
 
@@ -16,6 +16,13 @@ def _tables(spark):
     return tables.history(spark, folder), tables.experts(spark, folder), tables.questions(spark, folder)
 
 
+def test_profiles_are_joined_after_questions(spark):
+    inv, experts, questions = _tables(spark)
+    for df in (profiles.enrich_invitations(inv, experts, questions), embeddings.pair_words(inv, experts, questions)):
+        last_join = next(line for line in _plan(df) if "Join LeftOuter" in line)
+        assert "u_id#" in last_join and "q_id#" not in last_join
+
+
 def test_no_later_join_carries_the_words(spark):
     plan = _plan(tags.labelled_heuristic_features(*_tables(spark)))
     tag_join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "_expert_tag#" in line)
