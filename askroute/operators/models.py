@@ -40,11 +40,19 @@ def _assembler(cols: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=FEATURES_VEC, handleInvalid="error")
 
 
+#: Every iteration of a fit has one task for so many rows, or one per core if there are fewer.
+ROWS_A_TASK = 500_000
+
+
 def _fit(estimator, df: DataFrame, cols: Sequence[str]) -> PipelineModel:
-    """Fit on the label and the features alone, kept meanwhile: estimators read their input several times."""
+    """Fit on the label and the features alone, kept meanwhile: estimators read their input several times.
+
+    Each task of each iteration reports to the driver, so the rows are read in few large parts.
+    """
     rows = keep(df.select("label", *cols))
     try:
-        return Pipeline(stages=[_assembler(cols), estimator]).fit(rows)
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_A_TASK))
+        return Pipeline(stages=[_assembler(cols), estimator]).fit(rows.coalesce(tasks))
     finally:
         rows.unpersist()
 
