@@ -385,7 +385,8 @@ def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_training_audit(spark: SparkSession, folder: str) -> DataFrame:
-    train = features.train_feature_table(_history(spark, folder), tables.questions(spark, folder))
+    # Read by the fit and by the audit: joined once.
+    train = _write_parquet(_train(spark, folder).select("label", *CORE), spark, "audited_rows")
     model = models.train_logistic(train, CORE)
     scored = models.positive_probability(model, train)
     path = fresh_path(spark, "training_audit")

@@ -1,4 +1,4 @@
-"""What a model fit reads: few large parts."""
+"""What a model fit reads: few large parts, and rows that are joined only once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from askroute.operators import models
+from askroute.plans import jobs
+from tests.conftest import data_dir
 
 
 class _CountsParts(Estimator):
@@ -22,3 +24,15 @@ def test_small_parts_are_read_together(spark):
     estimator = _CountsParts()
     models._fit(estimator, rows, ["x"])
     assert estimator.parts <= spark.sparkContext.defaultParallelism
+
+
+def test_audited_rows_are_joined_once(spark, monkeypatch):
+    plans, fit = [], models.train_logistic
+
+    def watched(df, cols):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return fit(df, cols)
+
+    monkeypatch.setattr(models, "train_logistic", watched)
+    assert jobs.write_training_audit(spark, data_dir("sf0.001")).count() > 0
+    assert len(plans) == 1 and "Join" not in plans[0]
