@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from askroute.operators import embeddings, profiles, tags
 from askroute.sources import tables
 from tests.conftest import data_dir
@@ -27,3 +29,8 @@ def test_no_later_join_carries_the_words(spark):
     plan = _plan(tags.labelled_heuristic_features(*_tables(spark)))
     tag_join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "_expert_tag#" in line)
     assert not any("u_profile_words" in line for line in plan[:tag_join])
+
+
+def test_pairs_are_not_shuffled_only_to_drop_repeats(spark):
+    plan = embeddings.pair_words(*_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(q_id#\d+, u_id#\d+, \d+\)", plan)
