@@ -36,3 +36,12 @@ def test_audited_rows_are_joined_once(spark, monkeypatch):
     monkeypatch.setattr(models, "train_logistic", watched)
     assert jobs.write_training_audit(spark, data_dir("sf0.001")).count() > 0
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_fits_of_all_folds_read_one_copy_of_the_rows(spark, monkeypatch):
+    kept, keep = [], models.keep
+    monkeypatch.setattr(models, "keep", lambda df: kept.append(df) or keep(df))
+    i = F.col("id")
+    rows = spark.range(200).select(i.alias("q_id"), i.alias("u_id"), (i % 2).cast("double").alias("label"), (i % 7).cast("double").alias("x"))
+    assert models.cross_validate(rows, ["x"], models.train_logistic, folds=2).count() == 2
+    assert len(kept) == 1
