@@ -226,6 +226,14 @@ def test_edited_lines_keep_their_links(spark):
     assert {frozenset(g) for g in groups.values()} == want and len(want) < 150
 
 
+def test_a_line_is_signed_by_the_smallest_of_all_its_shingles(spark):
+    texts = ["abcabcabcabcabcabc", "short", "a line that is long enough for many different shingles", "\U0001F600" * 5 + "é and letters of other scripts"]
+    for r in lines.signatures(spark.createDataFrame([(t,) for t in texts], "line string")).collect():
+        runs = {r["line"][i : i + 12] for i in range(max(1, len(r["line"]) - 11))}
+        hashed = spark.createDataFrame([(t,) for t in runs], "run string").selectExpr("xxhash64(encode(run, 'UTF-32')) h").collect()
+        assert (r["size"], r["minima"]) == (len(runs), sorted(h["h"] for h in hashed)[:5])
+
+
 def test_lines_without_blanks_count_whole(spark):
     # Made-up addresses and sentences: the first two of each kind only begin alike, the last two only end alike.
     address = "example.org/a/long/path/to/some/page/with/many/parts/and/a/name/at/the/end.html"
