@@ -42,7 +42,7 @@ def _assembler(cols: Sequence[str]) -> VectorAssembler:
 
 
 #: Every iteration of a fit has one task for so many rows, or one per core if there are fewer.
-ROWS_A_TASK = 500_000
+ROWS_A_TASK = 2_000_000
 
 
 def _fit(estimator, df: DataFrame, cols: Sequence[str], stored: bool = False) -> PipelineModel:

@@ -26,6 +26,13 @@ def test_small_parts_are_read_together(spark):
     assert estimator.parts <= spark.sparkContext.defaultParallelism
 
 
+def test_millions_of_rows_need_no_more_tasks_than_cores(spark):
+    rows = spark.range(3_000_000, numPartitions=60).select(F.lit(0.0).alias("label"), F.col("id").cast("double").alias("x"))
+    estimator = _CountsParts()
+    models._fit(estimator, rows, ["x"])
+    assert estimator.parts == spark.sparkContext.defaultParallelism
+
+
 def test_audited_rows_are_joined_once(spark, monkeypatch):
     plans, fit = [], models.train_logistic
 
