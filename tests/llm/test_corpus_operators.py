@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from askroute.llm import decontamination, languages, lines, mixing, near_duplicates, near_vectors, quality, repeated_passages, sharding, toxicity
+from askroute.llm import text as tx
 from askroute.llm.fm_index import FMIndex
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -194,6 +197,16 @@ def test_questions_with_other_numbers_and_names_are_found(spark):
     assert got[0] == (7, True) and got[1] == (7, False) and not {2, 3, 4} & set(got)
 
 
+def test_a_batch_of_texts_is_hashed_in_little_memory():
+    batch = pa.record_batch({"text": pa.array(["some words of a text " * 500] * 200)})
+    tracemalloc.start()
+    for part in tx.chunks(batch):
+        decontamination.templates(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_items_are_only_cut_into_windows_of_their_own_length(spark):
     items = [(1, "which river is long"), (2, "please name the capital city now"), (3, "what is the name of the tallest tree here")]
     docs = [(0, "please name the capital of any land"), (1, "so what is the name of that"), (2, "well please name the capital city now then")]
